@@ -186,3 +186,10 @@ def master_index_close(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'master_close')}/master"
     write_table(updated, path)
     return spark.read.parquet(path).select(*master.columns)
+
+
+# Every stored version of the keys with two or more versions.
+CHANGED_RECORDS_SQL = """
+SELECT * FROM crime_history
+WHERE id IN (SELECT id FROM crime_history GROUP BY id HAVING COUNT(*) > 1)
+"""

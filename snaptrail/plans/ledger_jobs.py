@@ -93,3 +93,83 @@ def history_validation(spark: SparkSession, folder: str) -> DataFrame:
 def staged_snapshot_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Per staged file: NULL keys, repeated keys and over-long text, per rule and column."""
     return quality.snapshot_violations(tables.staged_snapshots(spark, folder), CRIME)
+
+
+LOAD_COVERAGE_SQL = """
+SELECT COALESCE(strftime(MIN(file_date), '%B %-d, %Y'), 'No data') AS first_load,
+       COALESCE(strftime(MAX(file_date), '%B %-d, %Y'), 'No data') AS last_load
+FROM load_attempts
+"""
+
+LOAD_ATTEMPT_SUMMARY_SQL = """
+WITH ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY file_date ORDER BY date_added DESC, etl_status)
+            AS rn
+  FROM load_attempts)
+SELECT file_date, COUNT(*) AS attempts,
+       COUNT(*) FILTER (WHERE etl_status <> 'success') AS failures,
+       MAX(CASE WHEN rn = 1 THEN etl_status END) AS last_status,
+       BOOL_OR(etl_status = 'success') AS succeeded
+FROM ranked GROUP BY file_date
+"""
+
+LOAD_GAPS_SQL = """
+WITH span AS (SELECT MIN(file_date) AS a, MAX(file_date) AS b FROM load_attempts),
+days AS (SELECT CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS file_date
+         FROM span),
+per_day AS (SELECT file_date AS d, BOOL_OR(etl_status = 'success') AS ok
+            FROM load_attempts GROUP BY file_date)
+SELECT days.file_date, per_day.d IS NOT NULL AS attempted
+FROM days LEFT JOIN per_day ON days.file_date = per_day.d
+WHERE NOT COALESCE(per_day.ok, false)
+"""
+
+_FEED_LIMITS = CODES.text_limits
+
+CODE_FEED_VALIDATION_SQL = " UNION ALL ".join(
+    [
+        "SELECT 'null_code' AS rule, 'iucr' AS \"column\", "
+        "COUNT(*) FILTER (WHERE iucr IS NULL) AS violations FROM offense_code_feed",
+        "SELECT 'repeated_code', 'iucr', COUNT(*) FROM (SELECT iucr FROM offense_code_feed "
+        "WHERE iucr IS NOT NULL GROUP BY iucr HAVING COUNT(*) > 1)",
+    ]
+    + [
+        f"SELECT 'length', '{c}', COUNT(*) FILTER (WHERE length({c}) > {n}) "
+        "FROM offense_code_feed"
+        for c, n in _FEED_LIMITS.items()
+    ]
+)
+
+CODE_DIMENSION_REFRESH_SQL = f"""
+WITH bad AS (
+  SELECT (SELECT COUNT(*) FROM offense_code_feed
+          WHERE iucr IS NULL OR {" OR ".join(f"length({c}) > {n}" for c, n in _FEED_LIMITS.items())})
+       + (SELECT COUNT(*) FROM (SELECT iucr FROM offense_code_feed WHERE iucr IS NOT NULL
+                                GROUP BY iucr HAVING COUNT(*) > 1)) AS n)
+SELECT * FROM offense_codes WHERE (SELECT n FROM bad) > 0
+UNION ALL
+SELECT iucr, primary_description, secondary_description, index_code, active
+FROM offense_code_feed WHERE (SELECT n FROM bad) = 0
+UNION ALL
+SELECT * FROM offense_codes
+WHERE (SELECT n FROM bad) = 0
+  AND iucr NOT IN (SELECT iucr FROM offense_code_feed WHERE iucr IS NOT NULL)
+"""
+
+STAGED_SNAPSHOT_VALIDATION_SQL = " UNION ALL ".join(
+    [
+        "SELECT source_filename, 'null_key' AS rule, 'id' AS \"column\", "
+        "COUNT(*) FILTER (WHERE id IS NULL) AS violations "
+        "FROM crime_snapshots GROUP BY source_filename",
+        "SELECT f.source_filename, 'repeated_key', 'id', COUNT(k.id) "
+        "FROM (SELECT DISTINCT source_filename FROM crime_snapshots) f "
+        "LEFT JOIN (SELECT source_filename, id FROM crime_snapshots WHERE id IS NOT NULL "
+        "GROUP BY source_filename, id HAVING COUNT(*) > 1) k "
+        "ON f.source_filename = k.source_filename GROUP BY f.source_filename",
+    ]
+    + [
+        f"SELECT source_filename, 'length', '{c}', COUNT(*) FILTER (WHERE length({c}) > {n}) "
+        "FROM crime_snapshots GROUP BY source_filename"
+        for c, n in CRIME.text_limits.items()
+    ]
+)

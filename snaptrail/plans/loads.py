@@ -13,10 +13,13 @@ history only between chunks; it gives the same history as loading the files one
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snaptrail.functions.compare import NULL_BLIND
 from snaptrail.operators.history import (
@@ -45,9 +48,25 @@ class LoadRejected(Exception):
     """A file that may not be applied: its date is older than the latest load."""
 
 
+LOADS_SCHEMA = T.StructType(
+    [
+        T.StructField("load_no", T.IntegerType(), False),
+        T.StructField("file_date", T.DateType(), False),
+        T.StructField("filename", T.StringType(), False),
+        T.StructField("history_path", T.StringType(), False),
+        T.StructField("next_row_id", T.LongType(), False),
+    ]
+)
+
+
 @dataclass
 class Loader:
-    """Applies snapshot files in date order to a history kept under ``root``."""
+    """Applies snapshot files in date order to a history kept under ``root``.
+
+    Each applied load appends one row to the ``loads`` table naming the history folder it
+    wrote; that row is the load's commit point, and ``Loader.resume`` rebuilds the loader from
+    it after a restart. Folders of a load that failed before its commit are never read.
+    """
 
     spark: SparkSession
     root: str
@@ -58,10 +77,40 @@ class Loader:
     applied: list = field(default_factory=list)
     next_row_id: int | None = None
 
+    @classmethod
+    def resume(
+        cls,
+        spark: SparkSession,
+        root: str,
+        spec: TableSpec,
+        initial: DataFrame,
+        compare: str = NULL_BLIND,
+    ) -> "Loader":
+        """The loader as its last committed load left it, or a new one over ``initial``."""
+        loader = cls(spark, root, spec, initial, compare)
+        try:
+            loads = spark.read.schema(LOADS_SCHEMA).parquet(loader.loads_path).collect()
+        except AnalysisException:
+            return loader
+        if not loads:
+            return loader
+        loads = sorted(loads, key=lambda r: r["load_no"])
+        last = loads[-1]
+        loader.history = read_history(spark, last["history_path"], spec)
+        loader.loaded_through = last["file_date"]
+        loader.next_row_id = last["next_row_id"]
+        loader.applied = [(r["file_date"], r["filename"], r["history_path"]) for r in loads]
+        loader._repair_ledger(last["filename"], last["file_date"])
+        return loader
+
     @property
     def ledger_path(self) -> str:
         return f"{self.root}/ledger"
 
+    @property
+    def loads_path(self) -> str:
+        return f"{self.root}/loads"
+
     @property
     def changed_records_path(self) -> str:
         return f"{self.root}/changed_records"
@@ -76,34 +125,57 @@ class Loader:
     def log(self, filename: str, file_date: dt.date, status: str) -> None:
         append_ledger(self.spark, self.ledger_path, filename, file_date, status)
 
+    def _repair_ledger(self, filename: str, file_date: dt.date) -> None:
+        """Appends the success row of a committed load whose ledger append was cut short."""
+        try:
+            logged = (
+                self.ledger()
+                .where((F.col("file_date") == F.lit(file_date)) & (F.col("etl_status") == SUCCESS))
+                .limit(1)
+                .count()
+            )
+        except AnalysisException:
+            logged = 0
+        if not logged:
+            self.log(filename, file_date, SUCCESS)
+
     def apply(self, snapshot: DataFrame, file_date: dt.date, filename: str) -> bool:
-        """Applies one file's lines as the load of ``file_date``; False if already loaded."""
+        """Applies one file's lines as the load of ``file_date``; False if already loaded.
+
+        Raises ``LoadRejected`` for a date older than the latest load.
+        """
         if self.loaded_through is not None:
             if file_date == self.loaded_through:
                 return False
             if file_date < self.loaded_through:
                 raise LoadRejected(f"{filename}: {file_date} is before {self.loaded_through}")
         n = len(self.applied) + 1
+        attempt = f"{n:05d}-{file_date.isoformat()}-{uuid.uuid4().hex[:8]}"
         steps = load_steps(self.history, snapshot, self.spec, [file_date], self.compare)
-        steps_path = f"{self.changes_path}/load={n:05d}"
-        write_table(steps, steps_path)
+        steps_path = f"{self.changes_path}/{attempt}"
+        write_table(steps.withColumn("load_no", F.lit(n)), steps_path)
         if self.next_row_id is None:
             top = self.history.agg(F.max("row_id")).first()[0]
             self.next_row_id = (top or 0) + 1
         steps, used = number_rows(self.spark.read.parquet(steps_path), self.next_row_id)
-        self.next_row_id += used
-        path = f"{self.root}/history/{n:05d}-{file_date.isoformat()}"
+        path = f"{self.root}/history/{attempt}"
         write_history(history_from_steps(self.history, steps, self.spec), path, self.spec)
-        self.history = read_history(self.spark, path, self.spec)
-        refresh_changed_records(self.history, self.changed_records_path, self.spec)
+        history = read_history(self.spark, path, self.spec)
+        refresh_changed_records(history, self.changed_records_path, self.spec)
+        commit = self.spark.createDataFrame(
+            [(n, file_date, filename, path, self.next_row_id + used)], LOADS_SCHEMA
+        )
+        commit.coalesce(1).write.mode("append").parquet(self.loads_path)
         self.log(filename, file_date, SUCCESS)
+        self.history = history
+        self.next_row_id += used
         self.loaded_through = file_date
         self.applied.append((file_date, filename, path))
         return True
 
     def changes(self) -> DataFrame:
         """The change logs of every load applied so far."""
-        return self.spark.read.parquet(self.changes_path)
+        return self.spark.read.parquet(f"{self.changes_path}/*")
 
 
 def refresh_changed_records(history: DataFrame, path: str, spec: TableSpec) -> None:

@@ -223,3 +223,65 @@ def reclassified_by_code_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return both.where(~F.col("old_class").eqNullSafe(F.col("new_class"))).select(
         "id", "iucr", "old_class", "new_class"
     )
+
+
+# The code join in SQL: a dimension code matches as it is or left-padded/cut to four chars.
+_PADDED = "CASE WHEN length(c.iucr) >= 4 THEN left(c.iucr, 4) ELSE lpad(c.iucr, 4, '0') END"
+
+VERSION_COUNTS_SQL = """
+SELECT id, COUNT(*) AS versions FROM crime_history GROUP BY id HAVING COUNT(*) > 1
+"""
+
+KEY_PAGE_SQL = """
+SELECT id, COUNT(*) AS versions FROM crime_history GROUP BY id HAVING COUNT(*) > 1
+ORDER BY id LIMIT 500
+"""
+
+PAGE_COUNT_SQL = """
+SELECT COUNT(*) AS total_rows, CAST(CEIL(COUNT(*) / 100.0) AS BIGINT) AS pages
+FROM crime_history
+WHERE id IN (SELECT id FROM crime_history GROUP BY id HAVING COUNT(*) > 1)
+"""
+
+_DIFF_COLUMNS = [c for c in CRIME.non_key if c != "location"]
+
+CHANGE_LIST_SQL = f"""
+SELECT id, MAX(case_number) AS case_number, MAX(orig_date) AS orig_date, MAX(block) AS block,
+       MAX(primary_type) AS primary_type, MAX(description) AS description,
+       MAX(location_description) AS location_description, BOOL_OR(arrest) AS arrest,
+       MAX(updated_on) AS updated_on, COUNT(*) AS change_count,
+       list_filter([{", ".join(
+           f"CASE WHEN COUNT(DISTINCT {c}) + MAX(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) > 1 "
+           f"THEN '{c}' END" for c in _DIFF_COLUMNS)}], lambda x: x IS NOT NULL) AS diff_fields,
+       COUNT(DISTINCT iucr) + MAX(CASE WHEN iucr IS NULL THEN 1 ELSE 0 END) > 1 AS code_changed
+FROM crime_history GROUP BY id HAVING COUNT(*) > 1
+"""
+
+VERSIONS_WITH_CODE_CLASS_SQL = f"""
+SELECT v.row_id, v.id, v.iucr, c.iucr AS dim_iucr, c.index_code,
+       CASE WHEN c.index_code = 'I' THEN 'Index' ELSE 'Non-Index' END AS index_label
+FROM crime_history v JOIN offense_codes c ON v.iucr = c.iucr OR v.iucr = {_PADDED}
+"""
+
+CODE_MATCH_AUDIT_SQL = f"""
+WITH used AS (SELECT iucr, COUNT(*) AS versions FROM crime_history GROUP BY iucr)
+SELECT v.iucr, v.versions, COUNT(c.iucr) AS dimension_matches
+FROM used v LEFT JOIN offense_codes c ON v.iucr = c.iucr OR v.iucr = {_PADDED}
+GROUP BY v.iucr, v.versions
+"""
+
+_DELETED_BODY = f"""
+SELECT v.id,
+       CAST(ROW_NUMBER() OVER (PARTITION BY v.id ORDER BY v.start_date, c.iucr) AS INTEGER)
+         AS position,
+       v.iucr, v.primary_type || ' - ' || v.description AS description, v.fbi_code,
+       c.index_code, v.orig_date, v.deleted_on
+FROM crime_history v JOIN offense_codes c ON v.iucr = c.iucr OR v.iucr = {_PADDED}
+WHERE v.deleted_flag
+"""
+
+DELETED_REPORT_ALL_SCOPE_SQL = _DELETED_BODY
+
+DELETED_REPORT_SQL = _DELETED_BODY + """
+  AND v.id IN (SELECT id FROM crime_history GROUP BY id HAVING COUNT(*) > 1)
+"""

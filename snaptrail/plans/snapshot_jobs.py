@@ -14,7 +14,7 @@ from snaptrail.spec import CRIME
 def duplicate_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Each line's rank within its file and key, the last line ranking first."""
     snapshots = tables.staged_snapshots(spark, folder).select("source_filename", "line_num", "id")
-    return rank_lines(snapshots, CRIME)
+    return rank_lines(snapshots, CRIME).select("source_filename", "line_num", "id", "dup_ver")
 
 
 def dedupe_keep_last(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,3 +45,26 @@ def duplicate_line_report(spark: SparkSession, folder: str) -> DataFrame:
         )
         .where(F.col("lines") > 1)
     )
+
+
+DEDUPE_KEEP_LAST_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY file_date, id ORDER BY line_num DESC) AS rn
+  FROM crime_snapshots)
+WHERE rn = 1
+"""
+
+DUPLICATE_RANK_SQL = """
+SELECT source_filename, line_num, id,
+       CAST(ROW_NUMBER() OVER (PARTITION BY source_filename, id ORDER BY line_num DESC)
+            AS INTEGER) AS dup_ver
+FROM crime_snapshots
+"""
+
+DUPLICATE_LINE_REPORT_SQL = f"""
+SELECT source_filename, id, COUNT(*) AS lines, MAX(line_num) AS kept_line_num,
+       {" OR ".join(
+           f"(COUNT(DISTINCT {c}) + MAX(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) > 1)"
+           for c in CRIME.tracked)} AS tracked_conflict
+FROM crime_snapshots GROUP BY source_filename, id HAVING COUNT(*) > 1
+"""
