@@ -84,17 +84,35 @@ def _latest_per_date(snapshots: DataFrame, spec: TableSpec, dates: Sequence[dt.d
 
 
 def _stored_state(history: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row per stored key: its open version, its highest version number, its flags."""
+    """One row per stored key: its open version, its highest version number, its flags.
+
+    Only open versions contribute payload, so closed versions are read for three narrow
+    columns; with the history partitioned by ``current_flag`` the two branches scan separate
+    partitions and Parquet reads only the columns each branch needs.
+    """
     open_version = F.struct(
         F.col("start_date"),
         F.col("version_no"),
         F.col("deleted_flag"),
         *[F.col(c) for c in spec.non_key],
     )
-    return history.groupBy(spec.key).agg(
-        F.max(F.when(F.col("current_flag"), open_version)).alias("_open"),
-        F.max("version_no").alias("_vno"),
-        F.bool_and("deleted_flag").alias("_flagged"),
+    opened = history.where(F.col("current_flag")).select(
+        spec.key, open_version.alias("_o"), "version_no", "deleted_flag"
+    )
+    closed = history.where(~F.col("current_flag")).select(
+        spec.key,
+        F.lit(None).cast(opened.schema["_o"].dataType).alias("_o"),
+        "version_no",
+        "deleted_flag",
+    )
+    return (
+        opened.unionByName(closed)
+        .groupBy(spec.key)
+        .agg(
+            F.max("_o").alias("_open"),
+            F.max("version_no").alias("_vno"),
+            F.bool_and("deleted_flag").alias("_flagged"),
+        )
     )
 
 
