@@ -29,7 +29,7 @@ from snaptrail.spec import TableSpec
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 LINE_GRAMMAR = rf"^{_FIELD}(?:,{_FIELD})*+$"
-FIELD_PATTERN = rf"(?:^|,)({_FIELD})"
+FIELD_PATTERN = rf",({_FIELD})"
 REPLACEMENT_CHAR = "\ufffd"
 DATE_IN_NAME = r"(\d{4}-\d{2}-\d{2})"
 TIMESTAMP_FORMAT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
@@ -48,8 +48,12 @@ def header_text(spec: TableSpec) -> str:
 
 
 def split_fields(line: Column) -> Column:
-    """The decoded fields of a CSV line: NULL for empty unquoted fields, quotes undone."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    """The decoded fields of a CSV line: NULL for empty unquoted fields, quotes undone.
+
+    A comma is put in front of the line so that every field match consumes its leading comma;
+    a zero-length match (an empty first field) would make the matcher skip a character.
+    """
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
     return F.transform(
         raw,
         lambda f: F.when(
