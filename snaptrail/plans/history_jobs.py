@@ -20,10 +20,11 @@ from snaptrail.operators.history import (
     current_versions,
     day_grain,
     empty_history,
+    number_rows,
     replay,
 )
 from snaptrail.operators.master import append_observations, close_observations
-from snaptrail.plans.loads import backfill, catch_up, refresh_changed_records
+from snaptrail.plans.loads import backfill, catch_up, load_batch, refresh_changed_records
 from snaptrail.session import new_run_dir
 from snaptrail.sources import tables
 from snaptrail.spec import CRIME
@@ -157,13 +158,25 @@ def arrest_flips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def master_index_append(spark: SparkSession, folder: str) -> DataFrame:
-    """Master index rows for the records first seen during the staged loads."""
-    history, steps = staged_replay(spark, folder)
-    rows = append_observations(history, steps, CRIME)
+    """Master index rows for the records first seen during the staged loads.
+
+    The staged files are loaded in one pass so that every new version gets a row id; each
+    first version of a new key becomes an index row linked to that id, numbered after the
+    index's highest ``observation_id``, and appended to the run's index folder.
+    """
+    snapshots = tables.staged_snapshots(spark, folder)
     root = new_run_dir(spark, "master_append")
+    history, steps = load_batch(
+        spark, tables.stored_history(spark, folder), snapshots, tables.load_dates(snapshots),
+        CRIME, root,
+    )
     master = tables.read_table(spark, folder, tables.MASTER)
-    write_table(master.unionByName(rows.drop("id"), allowMissingColumns=True), f"{root}/master")
-    return rows.select(
+    staged_rows = f"{root}/new_observations"
+    write_table(append_observations(history, steps, CRIME), staged_rows)
+    top = master.agg(F.max("observation_id")).first()[0]
+    rows, _ = number_rows(spark.read.parquet(staged_rows), (top or 0) + 1, "observation_id")
+    write_table(rows.select(*master.columns), f"{root}/{tables.MASTER}", mode="append")
+    return spark.read.parquet(staged_rows).select(
         "id",
         "start_date",
         "end_date",

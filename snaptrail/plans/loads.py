@@ -229,3 +229,27 @@ def backfill(
     for file_date, filename in sorted(files):
         append_ledger(spark, f"{root}/ledger", filename, file_date, SUCCESS)
     return history
+
+
+def load_batch(
+    spark: SparkSession,
+    history: DataFrame,
+    snapshots: DataFrame,
+    dates,
+    spec: TableSpec,
+    root: str,
+    compare: str = NULL_BLIND,
+) -> tuple[DataFrame, DataFrame]:
+    """Applies the snapshots of ``dates`` in one pass and keeps what a daily load keeps.
+
+    The change log of all dates is written once and reread, new versions are given row ids
+    from it, and the resulting history is written. Returns (history, change log), both read
+    back from their folders.
+    """
+    steps_path = f"{root}/changes"
+    write_table(load_steps(history, snapshots, spec, sorted(dates), compare), steps_path)
+    top = history.agg(F.max("row_id")).first()[0]
+    steps, _ = number_rows(spark.read.parquet(steps_path), (top or 0) + 1)
+    path = f"{root}/history"
+    write_history(history_from_steps(history, steps, spec), path, spec)
+    return read_history(spark, path, spec), spark.read.parquet(steps_path)
