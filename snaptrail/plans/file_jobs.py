@@ -10,6 +10,7 @@ from snaptrail.plans.history_jobs import _catch_up
 from snaptrail.plans.loads import Loader
 from snaptrail.session import new_run_dir
 from snaptrail.sources import csv_lines, tables
+from snaptrail.sources.files import read_landed_lines
 from snaptrail.spec import CRIME
 from snaptrail.storage import LEDGER_SCHEMA, SUCCESS, append_ledger, read_ledger, write_table
 
@@ -72,6 +73,11 @@ def load_raw_files(loader: Loader, lines: DataFrame) -> Loader:
     return loader
 
 
+def load_csv_folder(loader: Loader, spark: SparkSession, landing: str) -> Loader:
+    """Validates and applies every CSV snapshot file landed in ``landing``, oldest first."""
+    return load_raw_files(loader, read_landed_lines(spark, landing))
+
+
 def daily_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     """The caught-up history after loading the landed raw files that pass validation."""
     loader = _catch_up(spark, folder, "null_blind")
