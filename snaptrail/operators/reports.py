@@ -136,3 +136,79 @@ def field_matrix(
         & (F.count("value").over(per_field) < F.count(F.lit(1)).over(per_field))
     )
     return long.withColumn("changed", F.coalesce(multi, F.lit(False)))
+
+
+# Readable labels of the incident register's columns, as the change reports show them.
+DISPLAY_LABELS = {
+    "id": "Record ID",
+    "case_number": "Case Number",
+    "orig_date": "Report Date",
+    "block": "Block",
+    "iucr": "IUCR Code",
+    "primary_type": "Primary Classification",
+    "description": "Secondary Classification",
+    "location_description": "Location Description",
+    "arrest": "Arrest",
+    "domestic": "Domestic",
+    "beat": "Beat",
+    "district": "District",
+    "ward": "Ward",
+    "community_area": "Community Area",
+    "fbi_code": "FBI Code",
+    "x_coordinate": "X Coordinate",
+    "y_coordinate": "Y Coordinate",
+    "year": "Year",
+    "updated_on": "Last Update",
+    "latitude": "Latitude",
+    "longitude": "Longitude",
+}
+
+
+def display_projection(versions: DataFrame, labels=None) -> DataFrame:
+    """The labelled columns of ``versions``, renamed to their readable labels, in order."""
+    labels = labels or DISPLAY_LABELS
+    return versions.select(*[F.col(c).alias(label) for c, label in labels.items()])
+
+
+def field_version_matrix(
+    versions: DataFrame, spec: TableSpec, fields, order=("start_date", "version_no")
+) -> DataFrame:
+    """One row per key and field: the field's values over the key's versions, as text.
+
+    ``values`` follows the version order given by ``order`` and keeps NULLs as elements;
+    ``changed`` is true when the field takes more than one value, NULL counting as one.
+    """
+    schema = versions.schema
+    keys = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
+    long = versions.select(
+        spec.key,
+        *keys,
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(f).alias("field"),
+                        value_text(F.col(f), schema[f].dataType).alias("value"),
+                    )
+                    for f in fields
+                ]
+            )
+        ).alias("_f"),
+    )
+    order_keys = [F.col(f"_o{i}") for i in range(len(order))]
+    ordered = F.array_sort(
+        F.collect_list(F.struct(*order_keys, F.col("_f.value").alias("value")))
+    )
+    grouped = long.groupBy(spec.key, F.col("_f.field").alias("field")).agg(
+        ordered.alias("_v"),
+        (
+            (F.min("_f.value") != F.max("_f.value"))
+            | ((F.count("_f.value") > 0) & (F.count("_f.value") < F.count(F.lit(1))))
+        ).alias("_changed"),
+    )
+    return grouped.select(
+        spec.key,
+        "field",
+        F.transform("_v", _field_getter("value")).alias("values"),
+        F.coalesce(F.col("_changed"), F.lit(False)).alias("changed"),
+    )

@@ -12,6 +12,7 @@ from snaptrail.functions.compare import NULL_SAFE
 from snaptrail.operators import paging
 from snaptrail.operators.dedupe import duplicate_rank, keep_last
 from snaptrail.operators.history import empty_history, replay
+from snaptrail.operators import reports
 from snaptrail.plans import report_jobs
 from snaptrail.spec import CRIME, VERSION_COLUMNS
 
@@ -223,3 +224,21 @@ def test_padded_codes_match_twice_and_unknown_codes_vanish(spark):
     assert sorted(r.dim_iucr for r in joined) == ["0110", "110"]
     audit = {r.iucr: r.dimension_matches for r in report_jobs.code_match_audit(spark, folder).collect()}
     assert audit == {"0110": 2, "0999": 0}
+
+
+def test_display_labels_and_field_matrix(spark):
+    codes = [("1", "a", "a", "I", True)]
+    folder = _stored_tables(spark, [(20, "0001"), (20, "0002"), (21, "0001")], codes)
+    history = spark.read.parquet(os.path.join(folder, "crime_history.parquet"))
+    labelled = reports.display_projection(history)
+    assert labelled.columns[:3] == ["Record ID", "Case Number", "Report Date"]
+    assert len(labelled.columns) == 21
+    matrix = {
+        (r.id, r.field): (r["values"], r.changed)
+        for r in reports.field_version_matrix(
+            history, CRIME, ["iucr", "block"], order=("start_date", "row_id")
+        ).collect()
+    }
+    assert matrix[(20, "iucr")] == (["0001", "0002"], True)
+    assert matrix[(20, "block")] == ([None, None], False)
+    assert matrix[(21, "iucr")] == (["0001"], False)
