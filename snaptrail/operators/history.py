@@ -83,6 +83,24 @@ def _latest_per_date(snapshots: DataFrame, spec: TableSpec, dates: Sequence[dt.d
     )
 
 
+def _latest_of_one_date(snapshots: DataFrame, spec: TableSpec, day: dt.date) -> DataFrame:
+    """As ``_latest_per_date`` for a single date, without sorting whole lines.
+
+    Each key's last line number comes from a narrow hash aggregate (combined on the map side,
+    so a hot key costs one row per task), and the lines are fetched by a shuffle-hash semi join
+    on (key, line number), which spreads a hot key's lines over many tasks. A line number
+    identifies one line of its file, so each key keeps exactly one line.
+    """
+    snap = snapshots.where(F.col("file_date") == F.lit(day))
+    last = snap.groupBy(spec.key).agg(F.max("line_num").alias("_last"))
+    on = (snap[spec.key] == last[spec.key]) & (snap["line_num"] == last["_last"])
+    rows = snap.join(last.hint("shuffle_hash"), on, "left_semi")
+    row = F.struct(
+        F.col("line_num"), F.col("source_filename"), *[F.col(c) for c in spec.non_key]
+    )
+    return rows.select(spec.key, row.alias("_r0"))
+
+
 def _stored_state(history: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per stored key: its open version, its highest version number, its flags.
 
@@ -137,9 +155,12 @@ def load_steps(
     if not dates:
         raise ValueError("no load dates")
     key = spec.key
-    joined = _latest_per_date(snapshots, spec, dates).join(
-        _stored_state(history, spec), key, "full_outer"
+    latest = (
+        _latest_of_one_date(snapshots, spec, dates[0])
+        if len(dates) == 1
+        else _latest_per_date(snapshots, spec, dates)
     )
+    joined = latest.join(_stored_state(history, spec), key, "full_outer")
     elems = F.array(
         *[
             F.struct(F.lit(d).alias("file_date"), F.col(f"_r{i}").alias("row"))
@@ -234,6 +255,26 @@ def load_steps(
             ),
         )
 
+    if len(dates) == 1:
+        # A single load needs no fold: the step is plain column expressions, which run
+        # under whole-stage code generation instead of an interpreted lambda.
+        one = step(
+            known0,
+            F.col("_open"),
+            vno0,
+            init["was_missing"],
+            F.lit(dates[0]),
+            F.col("_r0"),
+            tests(F.col("_open"), F.col("_r0")),
+        )
+        flags = joined.select(key, one.alias("_s")).select(key, "_s.*")
+        return flags.where(
+            F.col("is_new")
+            | F.col("is_changed")
+            | F.col("is_missing")
+            | F.col("is_returned")
+            | F.col("carried_edit")
+        )
     folded = joined.select(key, F.aggregate(elems, init, merge)["steps"].alias("_steps"))
     return folded.select(key, F.inline("_steps"))
 
