@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +32,3 @@ def page_count(df: DataFrame, size: int = PAGE_ROWS) -> DataFrame:
     n = F.count(F.lit(1))
     return df.agg(n.alias("total_rows"), F.ceil(n / F.lit(size)).cast("bigint").alias("pages"))
 
-
-def pages_for(rows: int, size: int = PAGE_ROWS) -> int:
-    return math.ceil(rows / size) if rows else 0

@@ -140,10 +140,11 @@ CODE_FEED_VALIDATION_SQL = " UNION ALL ".join(
     ]
 )
 
+_FEED_TOO_LONG = " OR ".join(f"length({c}) > {n}" for c, n in _FEED_LIMITS.items())
+
 CODE_DIMENSION_REFRESH_SQL = f"""
 WITH bad AS (
-  SELECT (SELECT COUNT(*) FROM offense_code_feed
-          WHERE iucr IS NULL OR {" OR ".join(f"length({c}) > {n}" for c, n in _FEED_LIMITS.items())})
+  SELECT (SELECT COUNT(*) FROM offense_code_feed WHERE iucr IS NULL OR {_FEED_TOO_LONG})
        + (SELECT COUNT(*) FROM (SELECT iucr FROM offense_code_feed WHERE iucr IS NOT NULL
                                 GROUP BY iucr HAVING COUNT(*) > 1)) AS n)
 SELECT * FROM offense_codes WHERE (SELECT n FROM bad) > 0

@@ -77,10 +77,8 @@ def grouped_changes_json_export(spark: SparkSession, folder: str) -> DataFrame:
 def version_page(spark: SparkSession, folder: str) -> DataFrame:
     """Page 3 (rows 201-300) of the version rows of records with several versions."""
     rows = reports.multi_version_rows(_history(spark, folder), CRIME)
-    numbered = rows.withColumn(
-        "version_no",
-        F.row_number().over(Window.partitionBy("id").orderBy("start_date", "row_id")).cast("bigint"),
-    )
+    by_start = Window.partitionBy("id").orderBy("start_date", "row_id")
+    numbered = rows.withColumn("version_no", F.row_number().over(by_start).cast("bigint"))
     cols = ["id", "version_no"] + [c for c in CRIME.non_key if c != "location"]
     offset = paging.page_offset(VERSION_PAGE_NO)
     return paging.page(numbered.select(*cols), ["id", "version_no"], paging.PAGE_ROWS, offset)

@@ -135,7 +135,9 @@ def record_violations(recs: DataFrame, spec: TableSpec) -> DataFrame:
         ],
         F.when(
             ~count_ok,
-            F.struct(F.lit("field_count").alias("rule"), F.lit(None).cast("string").alias("column")),
+            F.struct(
+                F.lit("field_count").alias("rule"), F.lit(None).cast("string").alias("column")
+            ),
         ),
     )
     return recs.select(

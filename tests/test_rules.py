@@ -9,15 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snaptrail.functions.compare import NULL_SAFE
-from snaptrail.operators import paging
+from snaptrail.operators import paging, reports
 from snaptrail.operators.dedupe import duplicate_rank, keep_last
 from snaptrail.operators.history import empty_history, replay
-from snaptrail.operators import reports
 from snaptrail.plans import report_jobs
 from snaptrail.spec import CRIME, VERSION_COLUMNS
 
 D1, D2, D3 = dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)
-SNAP_COLUMNS = CRIME.columns + ["line_num", "source_filename", "file_date"]
 
 
 def snap(spark, rows):
@@ -61,7 +59,8 @@ def test_last_duplicate_line_ranks_first(spark):
 
 def test_rank_buckets_give_the_same_ranks(spark):
     s = snap(spark, [(D1, 7, n, {}) for n in range(1, 40)] + [(D1, 8, 100, {})])
-    small = {(r.id, r.line_num): r.dup_ver for r in duplicate_rank(s, CRIME, bucket_lines=4).collect()}
+    bucketed = duplicate_rank(s, CRIME, bucket_lines=4).collect()
+    small = {(r.id, r.line_num): r.dup_ver for r in bucketed}
     whole = {(r.id, r.line_num): r.dup_ver for r in duplicate_rank(s, CRIME).collect()}
     assert small == whole
     assert whole[(7, 39)] == 1 and whole[(7, 1)] == 39 and whole[(8, 100)] == 1
