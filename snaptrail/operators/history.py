@@ -376,8 +376,8 @@ def replay(
     return history_from_steps(history, steps, spec), steps
 
 
-def contract_columns(spec: TableSpec) -> list[str]:
-    """History columns without the legacy row identity."""
+def published_columns(spec: TableSpec) -> list[str]:
+    """The history columns that jobs return: payload and version columns, without ``row_id``."""
     return spec.columns + [c for c, _ in VERSION_COLUMNS]
 
 
@@ -416,7 +416,7 @@ __all__ = [
     "NULL_SAFE",
     "STEP_FLAGS",
     "as_of",
-    "contract_columns",
+    "published_columns",
     "current_versions",
     "day_grain",
     "deleted_versions",

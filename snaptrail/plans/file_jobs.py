@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaptrail.operators.history import contract_columns
+from snaptrail.operators.history import published_columns
 from snaptrail.plans.history_jobs import _catch_up
 from snaptrail.plans.loads import Loader
 from snaptrail.session import new_run_dir
@@ -82,7 +82,7 @@ def daily_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     """The caught-up history after loading the landed raw files that pass validation."""
     loader = _catch_up(spark, folder, "null_blind")
     load_raw_files(loader, _lines(spark, folder))
-    return loader.history.select(*contract_columns(CRIME))
+    return loader.history.select(*published_columns(CRIME))
 
 
 def load_ledger_append(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from snaptrail.functions.compare import NULL_BLIND, NULL_SAFE
 from snaptrail.operators import reports
 from snaptrail.operators.history import (
     as_of,
-    contract_columns,
+    published_columns,
     current_versions,
     day_grain,
     empty_history,
@@ -50,7 +50,7 @@ def history_init(spark: SparkSession, folder: str) -> DataFrame:
     )
     path = f"{new_run_dir(spark, 'history_init')}/history"
     write_history(history, path, CRIME)
-    return read_history(spark, path, CRIME).select(*contract_columns(CRIME))
+    return read_history(spark, path, CRIME).select(*published_columns(CRIME))
 
 
 def _catch_up(spark: SparkSession, folder: str, compare: str):
@@ -68,13 +68,13 @@ def _catch_up(spark: SparkSession, folder: str, compare: str):
 
 def history_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     """The stored history after loading the staged files one at a time, oldest first."""
-    return _catch_up(spark, folder, NULL_BLIND).history.select(*contract_columns(CRIME))
+    return _catch_up(spark, folder, NULL_BLIND).history.select(*published_columns(CRIME))
 
 
 def history_catch_up_null_safe(spark: SparkSession, folder: str) -> DataFrame:
     """As ``history_catch_up``, counting a change to or from NULL as a change."""
     history, _ = staged_replay(spark, folder, NULL_SAFE)
-    return history.select(*contract_columns(CRIME))
+    return history.select(*published_columns(CRIME))
 
 
 def history_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +87,7 @@ def history_backfill(spark: SparkSession, folder: str) -> DataFrame:
         CRIME,
         new_run_dir(spark, "backfill"),
     )
-    return history.select(*contract_columns(CRIME))
+    return history.select(*published_columns(CRIME))
 
 
 def backfill_change_list(spark: SparkSession, folder: str) -> DataFrame:

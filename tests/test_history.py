@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snaptrail.functions.compare import NULL_SAFE
-from snaptrail.operators.history import contract_columns, replay
+from snaptrail.operators.history import published_columns, replay
 from snaptrail.plans import change_jobs, history_jobs
 from snaptrail.plans.loads import backfill
 from snaptrail.session import new_run_dir
@@ -14,7 +14,7 @@ from snaptrail.sources import tables
 from snaptrail.spec import CRIME
 from tests import model
 
-COLUMNS = contract_columns(CRIME)
+COLUMNS = published_columns(CRIME)
 
 
 def rows(df):

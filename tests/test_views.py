@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from snaptrail.operators.history import contract_columns
+from snaptrail.operators.history import published_columns
 from snaptrail.plans import change_jobs, file_jobs, ledger_jobs, report_jobs
 from snaptrail.sources import tables
 from snaptrail.spec import CRIME
@@ -216,7 +216,7 @@ def test_daily_csv_load_applies_only_valid_files(spark, small):
     parsed = [r.asDict() for r in file_jobs.raw_file_parse(spark, small).collect()]
     assert {p["source_filename"] for p in parsed} == {"crime-2026-03-09.csv", "crime-2026-03-11.csv"}
     versions, _ = model.catch_up(history, snaps + parsed, CRIME.columns, CRIME.tracked)
-    cols = contract_columns(CRIME)
+    cols = published_columns(CRIME)
 
     def key(t):
         return (t[0], t[cols.index("version_no")])
