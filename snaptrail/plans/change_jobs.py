@@ -80,17 +80,10 @@ def changes_by_primary_type(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def change_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The change feed of the staged loads, appended to an event table load by load."""
-    events = changes.events(_steps(spark, folder), CRIME).cache()
+    """The change feed of the staged loads, appended to an event table, one partition per load."""
+    events = changes.events(_steps(spark, folder), CRIME)
     path = f"{new_run_dir(spark, 'change_events')}/events"
-    for (file_date,) in sorted(events.select("file_date").distinct().collect()):
-        write_table(
-            events.where(F.col("file_date") == F.lit(file_date)),
-            path,
-            mode="append",
-            partition_by=["file_date"],
-        )
-    events.unpersist()
+    write_table(events, path, mode="append", partition_by=["file_date"])
     return spark.read.parquet(path).select("file_date", "id", "event")
 
 
