@@ -34,6 +34,7 @@ from snaptrail.spec import TableSpec
 from snaptrail.storage import (
     SUCCESS,
     append_ledger,
+    append_ledger_rows,
     read_history,
     read_ledger,
     write_history,
@@ -226,8 +227,9 @@ def backfill(
         path = f"{root}/history/{i // chunk_dates + 1:05d}-{chunk[-1].isoformat()}"
         write_history(new_history, path, spec)
         history = read_history(spark, path, spec)
-    for file_date, filename in sorted(files):
-        append_ledger(spark, f"{root}/ledger", filename, file_date, SUCCESS)
+    append_ledger_rows(
+        spark, f"{root}/ledger", [(name, day, SUCCESS) for day, name in sorted(files)]
+    )
     return history
 
 

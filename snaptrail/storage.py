@@ -63,6 +63,14 @@ def ledger_row(
     return spark.createDataFrame([(filename, ended, status, file_date)], LEDGER_SCHEMA)
 
 
+def append_ledger_rows(spark: SparkSession, path: str, attempts) -> None:
+    """Appends one ledger record per (filename, file_date, status) in one write."""
+    ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rows = [(name, ended, status, day) for name, day, status in attempts]
+    if rows:
+        spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+
+
 def append_ledger(
     spark: SparkSession, path: str, filename: str, file_date: dt.date, status: str
 ) -> None:
