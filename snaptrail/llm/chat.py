@@ -111,13 +111,22 @@ def read_back(rendered: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, state = None, None
-        names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256"]
+        names = [
+            "conv_id",
+            "n_turns",
+            "turns_sha256",
+            "loss_chars",
+            "loss_sha256",
+            "formatted_chars",
+        ]
+        whole, digest = pa.int64(), pa.string()
+        kinds = [whole, whole, digest, whole, digest, whole]
 
         def finished() -> pa.RecordBatch:
             turns, said, chars, learned, size = state
             row = [current, turns, said.hexdigest(), chars, learned.hexdigest(), size]
             return pa.RecordBatch.from_arrays(
-                [pa.array([x]) for x in row], names=[*names, "formatted_chars"]
+                [pa.array([x], kind) for x, kind in zip(row, kinds)], names=names
             )
 
         for batch in batches:

@@ -25,7 +25,8 @@ SENTENCE_PENALTY = 8.0
 INSIDE_PENALTY = 24.0
 INSIDE_STEP = 64
 STREAM_TOKENS = 1 << 19
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
+WORDS_AT_ONCE = 1000
 
 
 class WordTokenizer:
@@ -40,14 +41,24 @@ class WordTokenizer:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
 
+    def learn(self, words: list[bytes]) -> None:
+        """Tokenises words as one text; where a token starts tells its word."""
+        texts = [w.decode() for w in words]
+        found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        starts = np.cumsum([0] + [len(t) + 1 for t in texts])
+        first = np.fromiter((a for a, _ in found.offsets), np.int64, len(found.ids))
+        edges = np.searchsorted(first, starts).tolist()
+        ids = np.array(found.ids, "<u4").tobytes()
+        self.known.update((w, ids[4 * a : 4 * b]) for w, a, b in zip(words, edges, edges[1:]))
+
     def encode(self, text: str) -> tuple[bytes, np.ndarray]:
         """The ids as little-endian 32-bit numbers, and the token counts at sentence ends."""
         words = text.encode().split()
         new = list({w for w in words if w not in self.known})
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known, new = {}, list(set(words))
-        found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(new, found))
+        for k in range(0, len(new), WORDS_AT_ONCE):
+            self.learn(new[k : k + WORDS_AT_ONCE])
         ids = [self.known[w] for w in words]
         counts = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))) // 4
         ends = [k for k, w in enumerate(words) if w[-1] in b".!?"]
