@@ -4,8 +4,8 @@ Versions store codes such as ``0112`` while the dimension may hold ``112``. A ve
 dimension row when its code equals the row's code, or equals that code left-padded with ``0``
 to four characters (``lpad`` also cuts longer codes to four). Written as an OR condition this
 would plan as a nested-loop join; instead each dimension row is expanded to its (at most two)
-match keys and joined on equality, so the join is a hash join. The dimension is fixed-size
-reference data: it is broadcast only after its row count has been checked.
+match keys and joined on equality, so the join is a hash join. Spark ships the dimension to every
+executor when its measured size allows.
 """
 
 from __future__ import annotations
@@ -16,17 +16,9 @@ from pyspark.sql import functions as F
 from snaptrail.spec import CODES, TableSpec
 
 CODE_WIDTH = 4
-# Largest dimension that is shipped to every executor instead of being shuffled.
-BROADCAST_ROWS = 1_000_000
 UNMATCHED_CLASS = "-"
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def match_keys(codes: DataFrame, code_col: str = "iucr") -> DataFrame:
     """One row per dimension row and distinct match key (the raw and the padded code)."""
     code = F.col(code_col)
@@ -40,10 +32,8 @@ def code_join(versions: DataFrame, codes: DataFrame, code_col: str = "iucr") ->
 
     Adds ``dim_iucr`` and ``index_code`` (the dimension's class, possibly NULL).
     """
-    keys = small_side(
-        match_keys(codes, "iucr").select(
-            F.col("_match"), F.col("iucr").alias("dim_iucr"), F.col("index_code")
-        )
+    keys = match_keys(codes, "iucr").select(
+        F.col("_match"), F.col("iucr").alias("dim_iucr"), F.col("index_code")
     )
     return versions.join(keys, versions[code_col] == keys["_match"]).drop("_match")
 
@@ -82,7 +72,7 @@ def with_class(
 ) -> DataFrame:
     """Adds each version's class: the matched row's ``index_code`` (NULL stays NULL), ``-``
     when no dimension row matches."""
-    lookup = small_side(class_lookup(codes))
+    lookup = class_lookup(codes)
     joined = versions.join(lookup, versions[code_col] == lookup["_lk_match"], "left")
     return joined.withColumn(
         out, F.when(F.col("_lk_hit"), F.col("_lk_class")).otherwise(F.lit(UNMATCHED_CLASS))
@@ -113,7 +103,9 @@ def feed_violations(feed: DataFrame, spec: TableSpec = CODES) -> DataFrame:
                     F.struct(
                         F.lit(rule).alias("rule"),
                         F.lit(column).alias("column"),
-                        F.col(f"`{name}`").cast("bigint").alias("violations"),
+                        F.coalesce(F.col(f"`{name}`"), F.lit(0))
+                        .cast("bigint")
+                        .alias("violations"),
                     )
                     for rule, column, name in pairs
                 ]

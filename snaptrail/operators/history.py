@@ -343,25 +343,28 @@ def history_from_steps(history: DataFrame, steps: DataFrame, spec: TableSpec) ->
     )
 
 
+def placed(df: DataFrame) -> DataFrame:
+    """Adds the task that writes each row and the row's place there, to be stored with it."""
+    return df.withColumns(
+        {"_task": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    )
+
+
 def number_rows(df: DataFrame, start: int, out: str = "_row_id") -> tuple[DataFrame, int]:
-    """Adds unique, deterministic bigint ids ``start``, ``start + 1``, … to a scanned table.
+    """Adds unique bigint ids ``start``, ``start + 1``, … to a table written with ``placed``.
 
-    ``df`` must be read straight from files, so that its partitions are the same file splits
-    every time it is evaluated. Ids are ``start`` + the rows of earlier partitions + the row's
-    index in its partition; only one count per partition reaches the driver. Returns the frame
-    and the number of ids used.
+    Ids follow from the stored places, so they don't depend on how the table is split when it is
+    read. Returns the frame without the places, and the number of ids used.
     """
-    pid = F.spark_partition_id()
-    sizes = sorted(tuple(r) for r in df.groupBy(pid.alias("p")).count().collect())
-    offsets, used = [], 0
-    for p, n in sizes:
-        offsets += [F.lit(p), F.lit(used)]
-        used += n
-    if not sizes:
-        return df.withColumn(out, F.lit(None).cast("bigint")), 0
-    index = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)
-    row_id = F.lit(start) + F.element_at(F.create_map(*offsets), pid) + index
-    return df.withColumn(out, row_id.cast("bigint")), used
+    earlier = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        df.groupBy("_task")
+        .agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
+        .select("_task", "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    )
+    row_id = F.lit(start) + F.col("_before") + F.col("_place") - F.col("_first")
+    numbered = df.join(starts, "_task").withColumn(out, row_id.cast("bigint"))
+    return numbered.drop("_task", "_place", "_first", "_before"), df.count()
 
 
 def replay(
@@ -425,5 +428,6 @@ __all__ = [
     "import_history",
     "load_steps",
     "number_rows",
+    "placed",
     "replay",
 ]

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PAGE_ROWS = 100
-MAX_LIMIT = 1000
 
 
 def page(df: DataFrame, order, limit: int = PAGE_ROWS, offset: int = 0) -> DataFrame:
     """Rows ``offset + 1`` … ``offset + limit`` of ``df`` in ``order`` (a total order).
 
-    The limit is capped at ``MAX_LIMIT``. Plans as a top-k (TakeOrderedAndProject), so only
-    ``offset + limit`` rows per partition reach the final merge.
+    Plans as a top-k (TakeOrderedAndProject), so only ``offset + limit`` rows per partition reach
+    the final merge.
     """
-    limit = max(0, min(int(limit), MAX_LIMIT))
+    limit = max(0, int(limit))
     offset = max(0, int(offset))
     ordered = df.orderBy(*order)
     if offset:

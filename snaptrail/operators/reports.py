@@ -138,35 +138,8 @@ def field_matrix(
     return long.withColumn("changed", F.coalesce(multi, F.lit(False)))
 
 
-# Readable labels of the incident register's columns, as the change reports show them.
-DISPLAY_LABELS = {
-    "id": "Record ID",
-    "case_number": "Case Number",
-    "orig_date": "Report Date",
-    "block": "Block",
-    "iucr": "IUCR Code",
-    "primary_type": "Primary Classification",
-    "description": "Secondary Classification",
-    "location_description": "Location Description",
-    "arrest": "Arrest",
-    "domestic": "Domestic",
-    "beat": "Beat",
-    "district": "District",
-    "ward": "Ward",
-    "community_area": "Community Area",
-    "fbi_code": "FBI Code",
-    "x_coordinate": "X Coordinate",
-    "y_coordinate": "Y Coordinate",
-    "year": "Year",
-    "updated_on": "Last Update",
-    "latitude": "Latitude",
-    "longitude": "Longitude",
-}
-
-
-def display_projection(versions: DataFrame, labels=None) -> DataFrame:
-    """The labelled columns of ``versions``, renamed to their readable labels, in order."""
-    labels = labels or DISPLAY_LABELS
+def display_projection(versions: DataFrame, labels: dict[str, str]) -> DataFrame:
+    """The columns of ``versions`` that ``labels`` names, under their labels, in its order."""
     return versions.select(*[F.col(c).alias(label) for c, label in labels.items()])
 
 

@@ -7,12 +7,19 @@ from pyspark.sql import functions as F
 
 from snaptrail.operators.history import published_columns
 from snaptrail.plans.history_jobs import _catch_up
-from snaptrail.plans.loads import Loader
+from snaptrail.plans.loads import Loader, LoadRejected
 from snaptrail.session import new_run_dir
 from snaptrail.sources import csv_lines, tables
 from snaptrail.sources.files import read_landed_lines
 from snaptrail.spec import CRIME
-from snaptrail.storage import LEDGER_SCHEMA, SUCCESS, append_ledger, read_ledger, write_table
+from snaptrail.storage import (
+    LEDGER_SCHEMA,
+    OUT_OF_ORDER,
+    SUCCESS,
+    append_ledger,
+    read_ledger,
+    write_table,
+)
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,16 +67,23 @@ def load_raw_files(loader: Loader, lines: DataFrame) -> Loader:
     """Validates each landed file, oldest first, and applies the valid ones to ``loader``.
 
     A file breaking any rule leaves the history untouched and is logged with its failure
-    status; a valid one is parsed and applied as the load of the date in its name.
+    status; a valid one is parsed and applied as the load of the date in its name. Dates that
+    are loaded already are passed over, and a file older than the latest load is logged as such,
+    so the folder can be loaded again whenever files were added.
     """
     for file_date, name in _landed_files(lines):
+        if loader.has_loaded(file_date):
+            continue
         one = lines.where(F.col("file_name") == name)
         status = csv_lines.file_statuses(one, CRIME).first()["etl_status"]
         if status == SUCCESS:
             parsed = csv_lines.parse(csv_lines.records(one), CRIME)
-            loader.apply(parsed, file_date, name)
+            try:
+                loader.apply(parsed, file_date, name)
+            except LoadRejected:
+                loader.log_once(name, file_date, OUT_OF_ORDER)
         else:
-            loader.log(name, file_date, status)
+            loader.log_once(name, file_date, status)
     return loader
 
 

@@ -21,6 +21,7 @@ from snaptrail.operators.history import (
     day_grain,
     empty_history,
     number_rows,
+    placed,
     replay,
 )
 from snaptrail.operators.master import append_observations, close_observations
@@ -172,7 +173,7 @@ def master_index_append(spark: SparkSession, folder: str) -> DataFrame:
     )
     master = tables.read_table(spark, folder, tables.MASTER)
     staged_rows = f"{root}/new_observations"
-    write_table(append_observations(history, steps, CRIME), staged_rows)
+    write_table(placed(append_observations(history, steps, CRIME)), staged_rows)
     top = master.agg(F.max("observation_id")).first()[0]
     rows, _ = number_rows(spark.read.parquet(staged_rows), (top or 0) + 1, "observation_id")
     write_table(rows.select(*master.columns), f"{root}/{tables.MASTER}", mode="append")

@@ -27,11 +27,13 @@ from snaptrail.operators.history import (
     history_from_steps,
     load_steps,
     number_rows,
+    placed,
     replay,
 )
 from snaptrail.operators.reports import multi_version_rows
 from snaptrail.spec import TableSpec
 from snaptrail.storage import (
+    DATABASE_ERROR,
     SUCCESS,
     append_ledger,
     append_ledger_rows,
@@ -143,18 +145,42 @@ class Loader:
     def apply(self, snapshot: DataFrame, file_date: dt.date, filename: str) -> bool:
         """Applies one file's lines as the load of ``file_date``; False if already loaded.
 
-        Raises ``LoadRejected`` for a date older than the latest load.
+        Raises ``LoadRejected`` for another date older than the latest load. Any other failure
+        is logged before it is raised again.
         """
-        if self.loaded_through is not None:
-            if file_date == self.loaded_through:
-                return False
-            if file_date < self.loaded_through:
-                raise LoadRejected(f"{filename}: {file_date} is before {self.loaded_through}")
+        if self.has_loaded(file_date):
+            return False
+        if self.loaded_through is not None and file_date < self.loaded_through:
+            raise LoadRejected(f"{filename}: {file_date} is before {self.loaded_through}")
+        try:
+            self._load(snapshot, file_date, filename)
+        except Exception:
+            self.log(filename, file_date, DATABASE_ERROR)
+            raise
+        self.log(filename, file_date, SUCCESS)
+        return True
+
+    def has_loaded(self, file_date: dt.date) -> bool:
+        return file_date in {day for day, _, _ in self.applied}
+
+    def log_once(self, filename: str, file_date: dt.date, status: str) -> None:
+        """Logs a file that was refused, unless the ledger already says so."""
+        try:
+            said = self.ledger().where(
+                (F.col("filename") == filename) & (F.col("etl_status") == status)
+            )
+            if said.limit(1).count():
+                return
+        except AnalysisException:  # there is no ledger yet
+            pass
+        self.log(filename, file_date, status)
+
+    def _load(self, snapshot: DataFrame, file_date: dt.date, filename: str) -> None:
         n = len(self.applied) + 1
         attempt = f"{n:05d}-{file_date.isoformat()}-{uuid.uuid4().hex[:8]}"
         steps = load_steps(self.history, snapshot, self.spec, [file_date], self.compare)
         steps_path = f"{self.changes_path}/{attempt}"
-        write_table(steps.withColumn("load_no", F.lit(n)), steps_path)
+        write_table(placed(steps.withColumn("load_no", F.lit(n))), steps_path)
         if self.next_row_id is None:
             top = self.history.agg(F.max("row_id")).first()[0]
             self.next_row_id = (top or 0) + 1
@@ -167,16 +193,14 @@ class Loader:
             [(n, file_date, filename, path, self.next_row_id + used)], LOADS_SCHEMA
         )
         commit.coalesce(1).write.mode("append").parquet(self.loads_path)
-        self.log(filename, file_date, SUCCESS)
         self.history = history
         self.next_row_id += used
         self.loaded_through = file_date
         self.applied.append((file_date, filename, path))
-        return True
 
     def changes(self) -> DataFrame:
         """The change logs of every load applied so far."""
-        return self.spark.read.parquet(f"{self.changes_path}/*")
+        return self.spark.read.parquet(f"{self.changes_path}/*").drop("_task", "_place")
 
 
 def refresh_changed_records(history: DataFrame, path: str, spec: TableSpec) -> None:
@@ -249,9 +273,10 @@ def load_batch(
     back from their folders.
     """
     steps_path = f"{root}/changes"
-    write_table(load_steps(history, snapshots, spec, sorted(dates), compare), steps_path)
+    write_table(placed(load_steps(history, snapshots, spec, sorted(dates), compare)), steps_path)
     top = history.agg(F.max("row_id")).first()[0]
     steps, _ = number_rows(spark.read.parquet(steps_path), (top or 0) + 1)
     path = f"{root}/history"
     write_history(history_from_steps(history, steps, spec), path, spec)
-    return read_history(spark, path, spec), spark.read.parquet(steps_path)
+    changes = spark.read.parquet(steps_path).drop("_task", "_place")
+    return read_history(spark, path, spec), changes

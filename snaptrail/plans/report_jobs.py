@@ -116,7 +116,7 @@ def versions_with_code_class(spark: SparkSession, folder: str) -> DataFrame:
 def code_match_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per code used in the history: its versions and how many dimension rows it matches."""
     used = _history(spark, folder).groupBy("iucr").agg(F.count(F.lit(1)).alias("versions"))
-    matches = dimension.small_side(
+    matches = (
         dimension.match_keys(_codes(spark, folder))
         .groupBy("_match")
         .agg(F.count(F.lit(1)).alias("_n"))

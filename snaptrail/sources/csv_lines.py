@@ -68,7 +68,7 @@ def _parsed_timestamp(v: Column) -> Column:
         return F.regexp_extract(v, TIMESTAMP_FORMAT, i).cast("int")
 
     return F.when(
-        v.rlike(TIMESTAMP_FORMAT),
+        v.rlike(TIMESTAMP_FORMAT) & (part(6) < 60),
         F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
     )
 

@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaptrail.operators.dimension import small_side
-
 CSV_FILES = "*.csv"
 
 
@@ -34,9 +32,7 @@ def read_landed_lines(spark: SparkSession, folder: str, pattern: str = CSV_FILES
             F.regexp_replace("value", "\r$", "").alias("line"),
         )
     )
-    firsts = small_side(
-        raw.groupBy("file_name", "_block").agg(F.min("_row").alias("_first"))
-    )
+    firsts = raw.groupBy("file_name", "_block").agg(F.min("_row").alias("_first"))
     return raw.join(firsts, ["file_name", "_block"]).select(
         "file_name",
         (F.col("_block") + F.col("_row") - F.col("_first") + 1).alias("line_no"),

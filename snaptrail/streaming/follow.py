@@ -1,8 +1,9 @@
 """Following a landing folder with Structured Streaming and keeping the history current.
 
-Snapshot files land whole, one file per day, in a folder. A file-source stream notices them;
-each micro-batch is handed to ``foreachBatch``, which applies its files one at a time in date
-order through a ``Loader``. The stream's checkpoint records which files were handed over, and
+Snapshots land in a folder, one per day, each as one or more Parquet files that appear together. A file-source stream notices them;
+each micro-batch names the snapshots that arrived, and ``foreachBatch`` reads each of them in full
+from the folder, however its files fall into batches. They are applied one at a time in date order
+through a ``Loader``. The stream's checkpoint records which files were handed over, and
 the loader's commit table records which loads were applied, so a restart neither skips nor
 re-applies a file: a date already loaded is a no-op, and an older one is rejected and logged.
 The file source orders files by modification time, not by name, which is why the batch sorts
@@ -11,16 +12,13 @@ its files by date itself.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaptrail.plans.loads import Loader, LoadRejected
 from snaptrail.sources import csv_lines
 from snaptrail.spec import TableSpec
-from snaptrail.storage import SUCCESS
-
-OUT_OF_ORDER = "failed - out of order"
+from snaptrail.storage import OUT_OF_ORDER, SUCCESS
 
 
 def _run(stream: DataFrame, batch, checkpoint: str) -> None:
@@ -52,15 +50,16 @@ def follow_snapshots(
     stream = reader.parquet(landing)
 
     def batch(df: DataFrame, epoch_id: int) -> None:
+        landed = spark.read.schema(schema).parquet(landing)
         files = sorted(
             tuple(r) for r in df.select("file_date", "source_filename").distinct().collect()
         )
         for file_date, name in files:
-            one = df.where(F.col("source_filename") == name)
+            one = landed.where(F.col("source_filename") == name)
             try:
                 loader.apply(one, file_date, name)
             except LoadRejected:
-                loader.log(name, file_date, OUT_OF_ORDER)
+                loader.log_once(name, file_date, OUT_OF_ORDER)
 
     _run(stream, batch, checkpoint)
     return loader
@@ -87,31 +86,20 @@ def follow_raw_lines(
     stream = reader.parquet(landing)
 
     def batch(df: DataFrame, epoch_id: int) -> None:
+        landed = spark.read.schema(schema).parquet(landing)
         names = csv_lines.inventory(df, spec).select("file_date", "file_name").collect()
         for file_date, name in sorted(tuple(r) for r in names):
-            if loader.loaded_through is not None and file_date == loader.loaded_through:
+            if loader.has_loaded(file_date):
                 continue
-            one = df.where(F.col("file_name") == name)
+            one = landed.where(F.col("file_name") == name)
             status = csv_lines.file_statuses(one, spec).first()["etl_status"]
             if status != SUCCESS:
-                if not _logged(loader, name, status):
-                    loader.log(name, file_date, status)
+                loader.log_once(name, file_date, status)
                 continue
             try:
                 loader.apply(csv_lines.parse(csv_lines.records(one), spec), file_date, name)
             except LoadRejected:
-                loader.log(name, file_date, OUT_OF_ORDER)
+                loader.log_once(name, file_date, OUT_OF_ORDER)
 
     _run(stream, batch, checkpoint)
     return loader
-
-
-def _logged(loader: Loader, name: str, status: str) -> bool:
-    """Whether a failed attempt of ``name`` with ``status`` is already in the ledger."""
-    try:
-        hits = loader.ledger().where(
-            (F.col("filename") == name) & (F.col("etl_status") == status)
-        )
-        return hits.limit(1).count() > 0
-    except AnalysisException:
-        return False

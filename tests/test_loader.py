@@ -5,10 +5,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from snaptrail.operators.history import empty_history
+from snaptrail.operators.history import empty_history, number_rows, placed
 from snaptrail.plans.loads import Loader, LoadRejected
 from snaptrail.session import new_run_dir
 from snaptrail.spec import CRIME
+from snaptrail.streaming.follow import follow_snapshots
 from tests.test_rules import snap
 
 D1, D2, D3 = dt.date(2024, 3, 1), dt.date(2024, 3, 2), dt.date(2024, 3, 3)
@@ -30,8 +31,9 @@ def test_loader_commits_resumes_and_guards_dates(spark):
     assert again.loaded_through == D2
     assert sorted(again.history.collect()) == sorted(loader.history.collect())
     assert not again.apply(s.where(F.col("file_date") == D2), D2, "crime-2024-03-02.csv")
+    assert not again.apply(s.where(F.col("file_date") == D1), D1, "crime-2024-03-01.csv")
     with pytest.raises(LoadRejected):
-        again.apply(s.where(F.col("file_date") == D1), D1, "crime-2024-03-01.csv")
+        again.apply(s, dt.date(2024, 2, 1), "crime-2024-02-01.csv")
     assert again.apply(s.where(F.col("file_date") == D3), D3, "crime-2024-03-03.csv")
 
     history = {(r.id, r.version_no): r for r in again.history.collect()}
@@ -43,3 +45,31 @@ def test_loader_commits_resumes_and_guards_dates(spark):
     assert ledger == [(D1, "success"), (D2, "success"), (D3, "success")]
     changed = spark.read.parquet(again.changed_records_path)
     assert sorted({r.id for r in changed.collect()}) == [1]
+
+
+def test_row_ids_do_not_depend_on_how_a_table_is_split(spark):
+    path = new_run_dir(spark, "numbered")
+    placed(spark.range(0, 5000, numPartitions=3)).write.parquet(path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        rows, used = number_rows(spark.read.parquet(path), 10)
+        ids = sorted(r["_row_id"] for r in rows.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert used == 5000 and ids == list(range(10, 5010))
+
+
+def test_stream_applies_a_snapshot_of_several_files_whole(spark):
+    rows = [(D1, k, k, {"iucr": "A"}) for k in range(1, 7)]
+    s = snap(spark, rows)
+    root = new_run_dir(spark, "split_stream")
+    s.repartition(3).write.parquet(f"{root}/landing")
+    for _ in range(2):  # the second run finds nothing new
+        loader = Loader.resume(spark, f"{root}/store", CRIME, empty_history(spark, CRIME))
+        follow_snapshots(
+            spark, f"{root}/landing", loader, f"{root}/checkpoint", s.schema, files_per_batch=1
+        )
+    history = loader.history.collect()
+    assert sorted(r.id for r in history) == list(range(1, 7))
+    assert not any(r.deleted_flag for r in history)
+    assert [r.etl_status for r in loader.ledger().collect()] == ["success"]

@@ -176,7 +176,7 @@ def test_pages_neither_repeat_nor_lose_rows(spark):
     for p in range(1, 13):
         seen += [r.k for r in paging.page(df, ["k"], 100, paging.page_offset(p)).collect()]
     assert seen == list(range(1037))
-    assert paging.page(df, ["k"], 99999).count() == paging.MAX_LIMIT
+    assert paging.page(df, ["k"], 1030).count() == 1030
     assert paging.page_count(df).first().asDict() == {"total_rows": 1037, "pages": 11}
 
 
@@ -229,9 +229,8 @@ def test_display_labels_and_field_matrix(spark):
     codes = [("1", "a", "a", "I", True)]
     folder = _stored_tables(spark, [(20, "0001"), (20, "0002"), (21, "0001")], codes)
     history = spark.read.parquet(os.path.join(folder, "crime_history.parquet"))
-    labelled = reports.display_projection(history)
-    assert labelled.columns[:3] == ["Record ID", "Case Number", "Report Date"]
-    assert len(labelled.columns) == 21
+    labelled = reports.display_projection(history, {"iucr": "Code", "id": "Record"})
+    assert labelled.columns == ["Code", "Record"]
     matrix = {
         (r.id, r.field): (r["values"], r.changed)
         for r in reports.field_version_matrix(
