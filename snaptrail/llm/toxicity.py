@@ -225,19 +225,19 @@ def fit(texts: list[str | None], toxic: list[bool]) -> ToxicityModel:
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, per_class: int, longest: int, key="doc_id", text="text"
 ) -> DataFrame:
-    """At most ``per_class`` toxic and as many clean documents to learn from, of at most
-    ``longest`` characters, picked by a hash of the key. Rows without a label are left out."""
-    rows = (
-        labels.select(F.col(key).alias("id"), F.col("toxic").cast("boolean").alias("toxic"))
-        .where("toxic is not null")
-        .join(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), "id")
-        .where(F.length("text") <= longest)
-    )
+    """At most ``per_class`` toxic and as many clean documents to learn from, picked by a hash of
+    the key; those over ``longest`` characters are passed over. Rows without a label are left out.
+
+    Labels are picked before texts are read, so only the sample's texts leave their tasks.
+    """
+    known = labels.select(F.col(key).alias("id"), F.col("toxic").cast("boolean").alias("toxic"))
     picked = [
-        rows.where(F.col("toxic") == bad).orderBy(F.xxhash64("id"), "id").limit(per_class)
+        known.where(F.col("toxic") == bad).distinct().orderBy(F.xxhash64("id"), "id").limit(per_class)
         for bad in (True, False)
     ]
-    return picked[0].unionByName(picked[1])
+    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    found = texts.join(F.broadcast(picked[0].unionByName(picked[1])), "id")
+    return found.where(F.length("text") <= longest).limit(2 * per_class)
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel, key="doc_id", text="text") -> DataFrame:
