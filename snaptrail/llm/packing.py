@@ -25,7 +25,7 @@ SENTENCE_PENALTY = 8.0
 INSIDE_PENALTY = 24.0
 INSIDE_STEP = 64
 STREAM_TOKENS = 1 << 19
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 2_000_000
 WORDS_AT_ONCE = 1000
 
 
@@ -54,12 +54,14 @@ class WordTokenizer:
     def encode(self, text: str) -> tuple[bytes, np.ndarray]:
         """The ids as little-endian 32-bit numbers, and the token counts at sentence ends."""
         words = text.encode().split()
-        new = list({w for w in words if w not in self.known})
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known, new = {}, list(set(words))
-        for k in range(0, len(new), WORDS_AT_ONCE):
-            self.learn(new[k : k + WORDS_AT_ONCE])
-        ids = [self.known[w] for w in words]
+        ids = list(map(self.known.get, words))
+        if None in ids:
+            if len(self.known) + len(words) > KNOWN_WORDS:
+                self.known = {}
+            new = [w for w in set(words) if w not in self.known]
+            for k in range(0, len(new), WORDS_AT_ONCE):
+                self.learn(new[k : k + WORDS_AT_ONCE])
+            ids = [self.known[w] for w in words]
         counts = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))) // 4
         ends = [k for k, w in enumerate(words) if w[-1] in b".!?"]
         return b"".join(ids), counts[ends]
