@@ -86,14 +86,23 @@ def _latest_per_date(snapshots: DataFrame, spec: TableSpec, dates: Sequence[dt.d
 def _latest_of_one_date(snapshots: DataFrame, spec: TableSpec, day: dt.date) -> DataFrame:
     """As ``_latest_per_date`` for a single date, without sorting whole lines.
 
-    Each key's last line number comes from a narrow hash aggregate (combined on the map side,
-    so a hot key costs one row per task), and the lines are fetched by a shuffle-hash semi join
-    on (key, line number), which spreads a hot key's lines over many tasks. A line number
-    identifies one line of its file, so each key keeps exactly one line.
+    Each key's last place comes from a narrow aggregate (combined on the map side, so a hot key
+    costs one row per task), and the lines are fetched by a shuffle-hash semi join on key and
+    place, which spreads a hot key's lines over many tasks. A place is a line number and, for
+    dates with several files, the file: it identifies one line, so each key keeps exactly one.
     """
     snap = snapshots.where(F.col("file_date") == F.lit(day))
-    last = snap.groupBy(spec.key).agg(F.max("line_num").alias("_last"))
-    on = (snap[spec.key] == last[spec.key]) & (snap["line_num"] == last["_last"])
+    place = F.struct("line_num", "source_filename")
+    last = snap.groupBy(spec.key).agg(F.max(place).alias("_last")).select(
+        spec.key,
+        F.col("_last.line_num").alias("_line"),
+        F.col("_last.source_filename").alias("_file"),
+    )
+    on = (
+        (snap[spec.key] == last[spec.key])
+        & (snap["line_num"] == last["_line"])
+        & snap["source_filename"].eqNullSafe(last["_file"])
+    )
     rows = snap.join(last.hint("shuffle_hash"), on, "left_semi")
     row = F.struct(
         F.col("line_num"), F.col("source_filename"), *[F.col(c) for c in spec.non_key]
@@ -104,9 +113,8 @@ def _latest_of_one_date(snapshots: DataFrame, spec: TableSpec, day: dt.date) ->
 def _stored_state(history: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per stored key: its open version, its highest version number, its flags.
 
-    Only open versions contribute payload, so closed versions are read for three narrow
-    columns; with the history partitioned by ``current_flag`` the two branches scan separate
-    partitions and Parquet reads only the columns each branch needs.
+    Version numbers and flags are aggregated over narrow rows; the payload is read from open
+    versions only and joined by key. Should a key have several open versions, its latest counts.
     """
     open_version = F.struct(
         F.col("start_date"),
@@ -114,24 +122,14 @@ def _stored_state(history: DataFrame, spec: TableSpec) -> DataFrame:
         F.col("deleted_flag"),
         *[F.col(c) for c in spec.non_key],
     )
-    opened = history.where(F.col("current_flag")).select(
-        spec.key, open_version.alias("_o"), "version_no", "deleted_flag"
-    )
-    closed = history.where(~F.col("current_flag")).select(
-        spec.key,
-        F.lit(None).cast(opened.schema["_o"].dataType).alias("_o"),
-        "version_no",
-        "deleted_flag",
-    )
-    return (
-        opened.unionByName(closed)
-        .groupBy(spec.key)
-        .agg(
-            F.max("_o").alias("_open"),
-            F.max("version_no").alias("_vno"),
-            F.bool_and("deleted_flag").alias("_flagged"),
-        )
+    opened = history.where(F.col("current_flag")).select(spec.key, open_version.alias("_open"))
+    keys = history.groupBy(spec.key).agg(
+        F.max("version_no").alias("_vno"),
+        F.max(F.when(F.col("current_flag"), F.col("version_no"))).alias("_open_vno"),
+        F.bool_and("deleted_flag").alias("_flagged"),
     )
+    latest = F.col("_open").isNull() | (F.col("_open.version_no") == F.col("_open_vno"))
+    return keys.join(opened, spec.key, "left").where(latest).drop("_open_vno")
 
 
 def load_steps(

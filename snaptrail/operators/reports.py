@@ -112,30 +112,33 @@ def field_matrix(
     """One row per input row and field: the field's value as text and whether it changed.
 
     ``changed`` is true when the field takes more than one value over the key's rows, NULL
-    counting as a value.
+    counting as a value. It is found before rows are split into fields, so each row is sorted once.
     """
     schema = rows.schema
-    long = rows.select(
+    texts = {f"_f{i}": f for i, f in enumerate(fields)}
+    wide = rows.select(
         spec.key,
         position_col,
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(f).alias("field"),
-                        value_text(F.col(f), schema[f].dataType).alias("value"),
-                    )
-                    for f in fields
-                ]
-            )
-        ).alias("_f"),
-    ).select(spec.key, position_col, "_f.field", "_f.value")
-    per_field = Window.partitionBy(spec.key, "field")
-    multi = (F.min("value").over(per_field) != F.max("value").over(per_field)) | (
-        (F.count("value").over(per_field) > 0)
-        & (F.count("value").over(per_field) < F.count(F.lit(1)).over(per_field))
+        *[value_text(F.col(f), schema[f].dataType).alias(t) for t, f in texts.items()],
     )
-    return long.withColumn("changed", F.coalesce(multi, F.lit(False)))
+    per_key = Window.partitionBy(spec.key)
+
+    def changed(text: str) -> F.Column:
+        known = F.count(text).over(per_key)
+        some_missing = (known > 0) & (known < F.count(F.lit(1)).over(per_key))
+        differ = F.min(text).over(per_key) != F.max(text).over(per_key)
+        return F.coalesce(differ | some_missing, F.lit(False))
+
+    flagged = wide.withColumns({f"{t}_changed": changed(t) for t in texts})
+    members = [
+        F.struct(
+            F.lit(f).alias("field"),
+            F.col(t).alias("value"),
+            F.col(f"{t}_changed").alias("changed"),
+        )
+        for t, f in texts.items()
+    ]
+    return flagged.select(spec.key, position_col, F.inline(F.array(*members)))
 
 
 def display_projection(versions: DataFrame, labels: dict[str, str]) -> DataFrame:

@@ -100,18 +100,19 @@ def daily_csv_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_ledger_append(spark: SparkSession, folder: str) -> DataFrame:
-    """Ledger rows for landed files whose date has no successful load yet, one per attempt."""
+    """Ledger rows for landed files whose date has no successful load yet, one per attempt.
+
+    They are appended to the run's copy of the stored ledger.
+    """
     lines = _lines(spark, folder)
-    ledger = tables.read_table(spark, folder, tables.LEDGER)
+    ledger = tables.read_table(spark, folder, tables.LEDGER).select(*LEDGER_SCHEMA.names)
     done = ledger.where(F.col("etl_status") == SUCCESS).select("file_date").distinct()
     pending = csv_lines.file_statuses(lines, CRIME).join(done, "file_date", "left_anti")
     path = f"{new_run_dir(spark, 'ledger')}/ledger"
-    attempts = sorted(pending.collect(), key=lambda r: (r["file_date"], r["file_name"]))
-    if not attempts:
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-    for r in attempts:
+    write_table(ledger, path)
+    for r in sorted(pending.collect(), key=lambda r: (r["file_date"], r["file_name"])):
         append_ledger(spark, path, r["file_name"], r["file_date"], r["etl_status"])
-    return read_ledger(spark, path)
+    return read_ledger(spark, path).exceptAll(ledger)
 
 
 LANDED_FILE_INVENTORY_SQL = f"""

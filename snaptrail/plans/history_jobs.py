@@ -25,7 +25,13 @@ from snaptrail.operators.history import (
     replay,
 )
 from snaptrail.operators.master import append_observations, close_observations
-from snaptrail.plans.loads import backfill, catch_up, load_batch, refresh_changed_records
+from snaptrail.plans.loads import (
+    backfill,
+    catch_up,
+    load_batch,
+    refresh_changed_records,
+    replay_stored,
+)
 from snaptrail.session import new_run_dir
 from snaptrail.sources import tables
 from snaptrail.spec import CRIME
@@ -42,14 +48,29 @@ def staged_replay(spark: SparkSession, folder: str, compare: str = NULL_BLIND, s
     return replay(history, snapshots, spec, tables.load_dates(snapshots), compare)
 
 
+def staged_history(spark: SparkSession, folder: str, compare: str = NULL_BLIND) -> DataFrame:
+    """The stored history after the staged files, from a change log that is written once."""
+    snapshots = tables.staged_snapshots(spark, folder)
+    return replay_stored(
+        spark,
+        tables.stored_history(spark, folder),
+        snapshots,
+        CRIME,
+        tables.load_dates(snapshots),
+        f"{new_run_dir(spark, 'staged_history')}/changes",
+        compare,
+    )
+
+
 def history_init(spark: SparkSession, folder: str) -> DataFrame:
     """The first history: one open version per key of the first staged file."""
     snapshots = tables.staged_snapshots(spark, folder)
     first = tables.first_date(snapshots)
-    history, _ = replay(
-        empty_history(spark, CRIME), snapshots.where(F.col("file_date") == first), CRIME, [first]
+    root = new_run_dir(spark, "history_init")
+    history = replay_stored(
+        spark, empty_history(spark, CRIME), snapshots, CRIME, [first], f"{root}/changes"
     )
-    path = f"{new_run_dir(spark, 'history_init')}/history"
+    path = f"{root}/history"
     write_history(history, path, CRIME)
     return read_history(spark, path, CRIME).select(*published_columns(CRIME))
 
@@ -74,8 +95,7 @@ def history_catch_up(spark: SparkSession, folder: str) -> DataFrame:
 
 def history_catch_up_null_safe(spark: SparkSession, folder: str) -> DataFrame:
     """As ``history_catch_up``, counting a change to or from NULL as a change."""
-    history, _ = staged_replay(spark, folder, NULL_SAFE)
-    return history.select(*published_columns(CRIME))
+    return staged_history(spark, folder, NULL_SAFE).select(*published_columns(CRIME))
 
 
 def history_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,6 +111,38 @@ def history_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return history.select(*published_columns(CRIME))
 
 
+def backfill_equals_catch_up(spark: SparkSession, folder: str) -> DataFrame:
+    """Per start day, the versions of a backfill and of a step-by-step load, and those that differ.
+
+    Both start from an empty history. Rows without an equal in the other one are stored.
+    """
+    snapshots = tables.staged_snapshots(spark, folder)
+    root = new_run_dir(spark, "backfill_check")
+    loader = catch_up(
+        spark, empty_history(spark, CRIME), snapshots, tables.load_files(snapshots), CRIME, root
+    )
+    stepwise = loader.history.select(*published_columns(CRIME))
+    at_once = history_backfill(spark, folder)
+    sides = {"only_backfill": (at_once, stepwise), "only_catch_up": (stepwise, at_once)}
+    alone = [a.exceptAll(b).withColumn("side", F.lit(side)) for side, (a, b) in sides.items()]
+    write_table(alone[0].unionByName(alone[1]), f"{root}/differences")
+
+    def tagged(rows: DataFrame, side) -> DataFrame:
+        return rows.select(F.to_date("start_date").alias("start_day"), side.alias("side"))
+
+    rows = (
+        tagged(at_once, F.lit("backfill_rows"))
+        .unionAll(tagged(stepwise, F.lit("catch_up_rows")))
+        .unionAll(tagged(spark.read.parquet(f"{root}/differences"), F.col("side")))
+    )
+    return rows.groupBy("start_day").agg(
+        *[
+            F.count_if(F.col("side") == side).alias(side)
+            for side in ("backfill_rows", "catch_up_rows", *sides)
+        ]
+    )
+
+
 def backfill_change_list(spark: SparkSession, folder: str) -> DataFrame:
     """The change list of a history rebuilt from the staged files."""
     snapshots = tables.staged_snapshots(spark, folder)
@@ -111,22 +163,19 @@ def changed_records_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_records(spark: SparkSession, folder: str) -> DataFrame:
     """Each record's open version after the staged loads, soft-deleted ones included."""
-    history, _ = staged_replay(spark, folder)
-    return current_versions(history).select(
+    return current_versions(staged_history(spark, folder)).select(
         *CRIME.columns, "version_no", "start_date", "deleted_flag", "deleted_on"
     )
 
 
 def history_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Each record's state at a past instant, reconstructed from the versioned history."""
-    history, _ = staged_replay(spark, folder)
-    return as_of(history, AS_OF_INSTANT).select("version_no", *CRIME.columns)
+    return as_of(staged_history(spark, folder), AS_OF_INSTANT).select("version_no", *CRIME.columns)
 
 
 def day_grain_history(spark: SparkSession, folder: str) -> DataFrame:
     """The caught-up history with whole-day validity ranges."""
-    history, _ = staged_replay(spark, folder)
-    return day_grain(history, CRIME)
+    return day_grain(staged_history(spark, folder), CRIME)
 
 
 def closed_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,7 +192,7 @@ def closed_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def arrest_flips(spark: SparkSession, folder: str) -> DataFrame:
     """Per record, how often its arrest status flipped between consecutive versions."""
-    history, _ = staged_replay(spark, folder)
+    history = staged_history(spark, folder)
     prev = F.lag("arrest").over(Window.partitionBy("id").orderBy("version_no"))
     pairs = history.select("id", F.col("arrest").alias("_to"), prev.alias("_from")).where(
         F.col("_to").isNotNull() & F.col("_from").isNotNull()
@@ -163,7 +212,7 @@ def master_index_append(spark: SparkSession, folder: str) -> DataFrame:
 
     The staged files are loaded in one pass so that every new version gets a row id; each
     first version of a new key becomes an index row linked to that id, numbered after the
-    index's highest ``observation_id``, and appended to the run's index folder.
+    index's highest ``observation_id``, and appended to the run's copy of the index.
     """
     snapshots = tables.staged_snapshots(spark, folder)
     root = new_run_dir(spark, "master_append")
@@ -176,7 +225,9 @@ def master_index_append(spark: SparkSession, folder: str) -> DataFrame:
     write_table(placed(append_observations(history, steps, CRIME)), staged_rows)
     top = master.agg(F.max("observation_id")).first()[0]
     rows, _ = number_rows(spark.read.parquet(staged_rows), (top or 0) + 1, "observation_id")
-    write_table(rows.select(*master.columns), f"{root}/{tables.MASTER}", mode="append")
+    index = f"{root}/{tables.MASTER}"
+    write_table(master, index)
+    write_table(rows.select(*master.columns), index, mode="append")
     return spark.read.parquet(staged_rows).select(
         "id",
         "start_date",
@@ -194,8 +245,8 @@ def master_index_append(spark: SparkSession, folder: str) -> DataFrame:
 def master_index_close(spark: SparkSession, folder: str) -> DataFrame:
     """The master index with rows of versions closed by the staged loads closed too."""
     stored = tables.stored_history(spark, folder)
-    history, _ = staged_replay(spark, folder)
-    master = tables.read_table(spark, folder, tables.MASTER)
+    history = staged_history(spark, folder)
+    master =tables.read_table(spark, folder, tables.MASTER)
     updated = close_observations(master, stored, history, CRIME)
     path = f"{new_run_dir(spark, 'master_close')}/master"
     write_table(updated, path)

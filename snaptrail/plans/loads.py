@@ -28,9 +28,7 @@ from snaptrail.operators.history import (
     load_steps,
     number_rows,
     placed,
-    replay,
 )
-from snaptrail.operators.reports import multi_version_rows
 from snaptrail.spec import TableSpec
 from snaptrail.storage import (
     DATABASE_ERROR,
@@ -204,8 +202,29 @@ class Loader:
 
 
 def refresh_changed_records(history: DataFrame, path: str, spec: TableSpec) -> None:
-    """Fully recomputes the stored table of all versions of keys with several versions."""
-    write_table(multi_version_rows(history, spec), path, mode="overwrite")
+    """Fully recomputes the stored table of all versions of keys with several versions.
+
+    Versions count from 1, so these are the keys with a version 2: a filter that reaches the scan.
+    """
+    edited = history.where("version_no = 2").select(spec.key)
+    write_table(history.join(edited, spec.key, "left_semi"), path, mode="overwrite")
+
+
+def replay_stored(
+    spark: SparkSession,
+    history: DataFrame,
+    snapshots: DataFrame,
+    spec: TableSpec,
+    dates,
+    path: str,
+    compare: str = NULL_BLIND,
+) -> DataFrame:
+    """The history after the snapshots of ``dates``.
+
+    The change log is written to ``path`` and reread, because the history needs it twice.
+    """
+    write_table(load_steps(history, snapshots, spec, dates, compare), path)
+    return history_from_steps(history, spark.read.parquet(path), spec)
 
 
 def catch_up(
@@ -247,9 +266,11 @@ def backfill(
     dates = sorted({d for d, _ in files})
     for i in range(0, len(dates), chunk_dates):
         chunk = dates[i : i + chunk_dates]
-        new_history, _ = replay(history, snapshots, spec, chunk, compare)
-        path = f"{root}/history/{i // chunk_dates + 1:05d}-{chunk[-1].isoformat()}"
-        write_history(new_history, path, spec)
+        name = f"{i // chunk_dates + 1:05d}-{chunk[-1].isoformat()}"
+        changes = f"{root}/changes/{name}"
+        path = f"{root}/history/{name}"
+        after = replay_stored(spark, history, snapshots, spec, chunk, changes, compare)
+        write_history(after, path, spec)
         history = read_history(spark, path, spec)
     append_ledger_rows(
         spark, f"{root}/ledger", [(name, day, SUCCESS) for day, name in sorted(files)]

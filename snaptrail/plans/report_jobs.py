@@ -63,11 +63,11 @@ def grouped_changes_json_export(spark: SparkSession, folder: str) -> DataFrame:
             members.append(F.col(f.name))
     docs = grouped.select(
         "id",
-        F.to_json(F.struct(*members), {"ignoreNullFields": "false"}).alias("document"),
+        F.struct(*members).alias("document"),
         F.size("row_id").cast("bigint").alias("versions"),
     )
     path = f"{new_run_dir(spark, 'grouped_json')}/documents"
-    docs.write.json(path)
+    docs.write.json(path, ignoreNullFields=False)
     schema = "id bigint, document string, versions bigint"
     written = spark.read.schema(schema).json(path)
     total = written.agg(F.sum("versions")).first()[0] or 0
@@ -90,6 +90,33 @@ def key_page(spark: SparkSession, folder: str) -> DataFrame:
     return counts.orderBy("id").limit(KEY_PAGE_LIMIT)
 
 
+def edited_page(
+    history: DataFrame, sort: str, descending: bool, limit: int, offset: int
+) -> DataFrame:
+    """A page of the records with several versions, by a column of their latest version.
+
+    ``position`` is a record's place in the whole list. Missing values come last, ties by key.
+    """
+    shown = list(dict.fromkeys([sort, "case_number"]))
+    latest = F.max_by(F.struct(*shown), F.struct("start_date", "row_id"))
+    listed = (
+        history.groupBy("id")
+        .agg(latest.alias("_latest"), F.count(F.lit(1)).alias("versions"))
+        .where("versions > 1")
+        .select("id", "_latest.*", "versions")
+    )
+    order = [F.desc_nulls_last(sort) if descending else F.asc_nulls_last(sort), F.col("id")]
+    place = F.row_number().over(Window.orderBy(*order)) + offset  # over the page's rows only
+    return paging.page(listed, order, limit, offset).select(
+        place.cast("bigint").alias("position"), "id", *shown, "versions"
+    )
+
+
+def recently_edited_page(spark: SparkSession, folder: str) -> DataFrame:
+    """Places 21 to 520 of the records with several versions, most recently edited first."""
+    return edited_page(_history(spark, folder), "updated_on", True, KEY_PAGE_LIMIT, 20)
+
+
 def page_count(spark: SparkSession, folder: str) -> DataFrame:
     """Version rows of records with several versions, and the 100-row pages they fill."""
     counts = reports.version_counts(_history(spark, folder), CRIME)
@@ -235,6 +262,17 @@ SELECT id, COUNT(*) AS versions FROM crime_history GROUP BY id HAVING COUNT(*) >
 ORDER BY id LIMIT 500
 """
 
+RECENTLY_EDITED_PAGE_SQL = """
+WITH latest AS (
+  SELECT id, updated_on, case_number, COUNT(*) OVER (PARTITION BY id) AS versions
+  FROM crime_history
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY id ORDER BY start_date DESC, row_id DESC) = 1),
+listed AS (
+  SELECT ROW_NUMBER() OVER (ORDER BY updated_on DESC NULLS LAST, id) AS position, *
+  FROM latest WHERE versions > 1)
+SELECT * FROM listed WHERE position BETWEEN 21 AND 520
+"""
+
 PAGE_COUNT_SQL = """
 SELECT COUNT(*) AS total_rows, CAST(CEIL(COUNT(*) / 100.0) AS BIGINT) AS pages
 FROM crime_history

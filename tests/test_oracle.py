@@ -7,7 +7,14 @@ import os
 import duckdb
 import pytest
 
-from snaptrail.plans import file_jobs, history_jobs, ledger_jobs, report_jobs, snapshot_jobs
+from snaptrail.plans import (
+    correction_jobs,
+    file_jobs,
+    history_jobs,
+    ledger_jobs,
+    report_jobs,
+    snapshot_jobs,
+)
 
 TABLES = [
     "crime_snapshots",
@@ -20,6 +27,18 @@ TABLES = [
 ]
 
 CASES = {
+    "retroactive_corrections": (
+        correction_jobs.retroactive_corrections,
+        correction_jobs.RETROACTIVE_CORRECTIONS_SQL,
+    ),
+    "yearly_count_restatement": (
+        correction_jobs.yearly_count_restatement,
+        correction_jobs.YEARLY_COUNT_RESTATEMENT_SQL,
+    ),
+    "recently_edited_page": (
+        report_jobs.recently_edited_page,
+        report_jobs.RECENTLY_EDITED_PAGE_SQL,
+    ),
     "version_counts": (report_jobs.version_counts, report_jobs.VERSION_COUNTS_SQL),
     "change_list": (report_jobs.change_list, report_jobs.CHANGE_LIST_SQL),
     "changed_records_refresh": (

@@ -170,6 +170,15 @@ def test_one_pass_equals_one_date_at_a_time(spark):
     assert sorted(once.select(cols).collect()) == sorted(history.select(cols).collect())
 
 
+def test_tied_lines_of_two_files_give_one_version_on_any_path(spark):
+    tied = snap(spark, [(D1, 1, 5, {"iucr": "A"}), (D1, 2, 6, {"iucr": "C"})]).unionAll(
+        snap(spark, [(D1, 1, 5, {"iucr": "B"})]).withColumn("source_filename", F.lit("z.csv"))
+    )
+    for dates in ([D1], [D1, D2]):
+        history, _ = replay(empty_history(spark, CRIME), tied, CRIME, dates)
+        assert [(v["version_no"], v["iucr"]) for v in versions(history, 1)] == [(1, "B")]
+
+
 def test_pages_neither_repeat_nor_lose_rows(spark):
     df = spark.range(0, 1037).withColumnRenamed("id", "k")
     seen = []
