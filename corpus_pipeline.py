@@ -7,7 +7,6 @@ stays, and what is left is packed. Each stage is written before the next one rea
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from snaptrail.llm import jobs, packing, quality_rules, simhash
 from snaptrail.llm.common import stored, table
@@ -20,9 +19,7 @@ def drop_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def drop_by_score(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier scores as good."""
-    scores = jobs.quality_scores(spark, sf_dir, docs)
-    poor = scores.where(F.col("score") < jobs.GOOD_FROM).select("doc_id").distinct()
-    return docs.join(poor, "doc_id", "left_anti").select(docs.columns)
+    return jobs.good_documents(spark, sf_dir, docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -105,16 +105,27 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def quality_scores(spark: SparkSession, folder: str, docs: DataFrame) -> DataFrame:
-    """``score_quality`` with the folder's labels outside the held-out quarter."""
+def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's labels outside the held-out quarter; another quarter calibrates."""
     part = learning_part(F.col("doc_id"))
-    labels = table(spark, folder, "labels").where(part != 2).withColumn("calibrate", part == 3)
-    return quality_classifier.score_quality(docs, labels)
+    return table(spark, folder, "labels").where(part != 2).withColumn("calibrate", part == 3)
+
+
+def good_documents(spark: SparkSession, folder: str, docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that score as good, learned from all labelled documents of the folder.
+
+    ``docs`` may be a selection that holds no poor labelled document, so it can't teach the
+    difference itself. Where the folder's labels can't either, every row stays.
+    """
+    known = table(spark, folder, "documents")
+    model = quality_classifier.learn(known, quality_labels(spark, folder))
+    return docs if model is None else quality_classifier.keep_good(docs, model, GOOD_FROM)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How good each document is, learned from labels outside the held-out quarter."""
-    scored = quality_scores(spark, folder, table(spark, folder, "documents"))
+    docs = table(spark, folder, "documents")
+    scored = quality_classifier.score_quality(docs, quality_labels(spark, folder))
     return scored.select(
         "doc_id",
         (learning_part(F.col("doc_id")) == 2).alias("held_out"),

@@ -201,3 +201,34 @@ def score_quality(
     )
     model = fit(statistics.join(known, "key"))
     return score_statistics(statistics, model).withColumnRenamed("key", key)
+
+
+def learn(
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text"
+) -> QualityModel | None:
+    """Fits a model on every labelled text of ``docs``; nothing without both good and poor ones.
+
+    ``labels`` is as in ``score_quality``. If the rows to learn from or those to calibrate with
+    lack one kind, all of them are learned from and the raw values stay as they are.
+    """
+    known = labels.where("quality is not null").select(
+        F.col(key).alias("key"), F.col("quality").cast("int").alias("label"), "calibrate"
+    )
+    examples = stored(document_statistics(docs, key, text).join(known, "key"), "labelled-statistics")
+    kinds = examples.select("label", "calibrate").distinct().collect()
+    if len({r["label"] for r in kinds}) < 2:
+        return None
+    if len(kinds) < 4:
+        examples = examples.withColumn("calibrate", F.lit(False))
+    return fit(examples)
+
+
+def keep_good(docs: DataFrame, model: QualityModel, least: float, text: str = "text") -> DataFrame:
+    """The rows whose whole text scores at least ``least``, each judged by itself."""
+
+    @F.arrow_udf("boolean")
+    def good(texts: pa.Array) -> pa.Array:
+        found = np.array([text_statistics(x.as_py()) for x in texts])
+        return pa.array(model.score(found) >= least if len(found) else [], pa.bool_())
+
+    return docs.where(good(F.col(text)))

@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from snaptrail.llm import (
     byte_bpe,
     chat,
@@ -25,6 +26,7 @@ from snaptrail.llm import (
     url_filters,
 )
 from snaptrail.llm.common import table
+from snaptrail.session import new_run_dir
 
 SCHEMA = "doc_id long, text string, score double, shard int, row string, key string"
 
@@ -267,3 +269,24 @@ def test_quality_scores_exist_without_labels_or_rows(spark, docs, nothing):
     scores = quality_classifier.score_quality(docs, labels).collect()
     assert {r["score"] for r in scores} == {0.5} and len(scores) == len(TEXTS)
     assert quality_classifier.score_quality(nothing, labels).count() == 0
+
+
+def test_poor_documents_go_though_the_selection_has_no_poor_label(spark, medium):
+    labels = table(spark, medium, "labels")
+    docs = table(spark, medium, "documents").join(labels, "doc_id")
+    good = docs.where("quality = 1").drop("quality", "toxic")
+    poor = docs.where("quality = 0").drop("quality", "toxic")
+    unlabelled = poor.withColumn("doc_id", -1 - F.col("doc_id"))
+    kept = corpus_pipeline.drop_by_score(spark, good.unionByName(unlabelled), medium)
+    ids = [r["doc_id"] for r in kept.select("doc_id").collect()]
+    assert sum(k < 0 for k in ids) <= 0.1 * poor.count()
+    assert sum(k >= 0 for k in ids) >= 0.95 * good.count()
+
+
+@pytest.mark.parametrize("quality", [None, 0, 1])
+def test_every_document_stays_where_labels_cannot_teach(spark, docs, quality):
+    folder = new_run_dir(spark, "one-kind")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    labels = docs.select("doc_id", F.lit(quality).cast("int").alias("quality"))
+    labels.write.parquet(f"{folder}/labels.parquet")
+    assert corpus_pipeline.drop_by_score(spark, docs, folder).count() == len(TEXTS)
