@@ -194,6 +194,15 @@ def near_links(classes: DataFrame, distance: int) -> DataFrame:
     )
 
 
+def _components(classes: DataFrame, distance: int) -> DataFrame:
+    """``fingerprint`` and ``component_id``, the smallest node reachable over links."""
+    links = near_links(classes.where("node is not null"), distance)
+    joined = connected_components(links)
+    return classes.join(joined, "node", "left").select(
+        "fingerprint", F.coalesce("component", "node").alias("component_id")
+    )
+
+
 def near_duplicates(
     docs: DataFrame, words: int = 3, distance: int = 2, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -205,12 +214,7 @@ def near_duplicates(
     component; other columns are left out. Keys are whole numbers.
     """
     found = stored(fingerprints(docs, words, key, text), "fingerprints")
-    classes = found.groupBy("fingerprint").agg(F.min("key").alias("node"))
-    links = near_links(classes.where("node is not null"), distance)
-    joined = connected_components(links)
-    components = classes.join(joined, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
-    )
+    components = _components(found.groupBy("fingerprint").agg(F.min("key").alias("node")), distance)
     return found.join(components, "fingerprint").select(
         F.col("key").alias(key),
         F.format_string("%016x", "fingerprint").alias("fingerprint"),
@@ -221,10 +225,34 @@ def near_duplicates(
 def keep_one(
     docs: DataFrame, words: int = 3, distance: int = 2, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The documents without near duplicates: of each component the one with the smallest key.
+    """One row of each group of near duplicates: the one with the smallest key, if any has a key.
 
-    Rows that repeat that key stay, and so do rows without a key.
+    Rows are told apart by their own numbers, so keys may be missing, or repeated by like or
+    unlike texts. The numbers are stored with the rows, as counting again could change them.
     """
-    found = near_duplicates(docs, words, distance, key, text)
-    dropped = found.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("dropped"))
-    return docs.join(dropped.distinct(), docs[key] == F.col("dropped"), "left_anti")
+
+    @F.arrow_udf("long")
+    def hashed(texts: pa.Array) -> pa.Array:
+        found = [fingerprint(x.as_py(), words) for x in texts]
+        return pa.array(np.array(found, np.uint64).view(np.int64))
+
+    rows = stored(
+        docs.select(
+            F.struct("*").alias("doc"),
+            F.monotonically_increasing_id().alias("place"),
+            hashed(F.col(text)).alias("fingerprint"),
+        ),
+        "numbered-documents",
+    )
+    own_key = F.col("doc").getField(key)
+    first = F.min(F.struct(own_key.isNull(), own_key, "place")).alias("first")
+    classes = stored(
+        rows.groupBy("fingerprint").agg(first, F.min("place").alias("node")), "fingerprints"
+    )
+    kept = (
+        classes.join(_components(classes.select("fingerprint", "node"), distance), "fingerprint")
+        .groupBy("component_id")
+        .agg(F.min("first").alias("first"))
+        .select("first.place")
+    )
+    return rows.join(kept, "place", "left_semi").select("doc.*")

@@ -290,3 +290,12 @@ def test_every_document_stays_where_labels_cannot_teach(spark, docs, quality):
     labels = docs.select("doc_id", F.lit(quality).cast("int").alias("quality"))
     labels.write.parquet(f"{folder}/labels.parquet")
     assert corpus_pipeline.drop_by_score(spark, docs, folder).count() == len(TEXTS)
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    like, other = " ".join(f"w{k}" for k in range(400)), " ".join(f"v{k}" for k in range(400))
+    third = " ".join(f"u{k}" for k in range(400))
+    rows = [(7, like), (7, like), (None, like), (3, other), (5, third), (5, other), (None, "a b c")]
+    rows += [(None, "a b c")]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(7, like), (3, other), (5, third), (None, "a b c")])
