@@ -39,13 +39,15 @@ def tokenizer_file(name: str) -> str:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic each document is, learned from labels outside the held-out quarter.
 
-    The machine learns from at most ``SAMPLE_PER_CLASS`` toxic and as many clean documents.
+    The machine learns from at most ``SAMPLE_PER_CLASS`` toxic and as many clean documents; its
+    scores hold for the mix of all labels it may use.
     """
     docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
     known = labels.where(learning_part(F.col("doc_id")) != 2)
     sample = toxicity.labelled_sample(docs, known, SAMPLE_PER_CLASS, SAMPLE_LONGEST)
     rows = sorted(sample.select("id", "toxic", "text").collect())
-    model = toxicity.fit([r["text"] for r in rows], [r["toxic"] for r in rows])
+    totals = toxicity.label_totals(known)
+    model = toxicity.fit([r["text"] for r in rows], [r["toxic"] for r in rows], totals)
     return toxicity.score_texts(docs, model).select(
         "doc_id",
         (learning_part(F.col("doc_id")) == 2).alias("held_out"),

@@ -165,8 +165,14 @@ def _logistic(outputs: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(max(line[0], 1e-6)), float(line[1])
 
 
-def fit(texts: list[str | None], toxic: list[bool]) -> ToxicityModel:
-    """Trains on labelled documents. Without both kinds of label every text scores the same."""
+def fit(
+    texts: list[str | None], toxic: list[bool], totals: tuple[int, int] | None = None
+) -> ToxicityModel:
+    """Trains on labelled documents. Without both kinds of label every text scores the same.
+
+    ``totals`` counts the clean and the toxic documents that the given ones were picked from. The
+    log odds hold for that mix, whatever share of each kind was picked.
+    """
     raw = [(t or "").encode() for t in texts]
     toxic = np.array([bool(x) and len(t) > 0 for x, t in zip(toxic, raw)], bool)
     if not toxic.any() or toxic.all():
@@ -219,7 +225,17 @@ def fit(texts: list[str | None], toxic: list[bool]) -> ToxicityModel:
 
     tops = np.array([sentence_outputs(t, weights)[0].max() if t else 0.0 for t in raw])
     judged = kept_back if kept_back.any() else ~kept_back
-    return ToxicityModel(weights, *_logistic(tops[judged], toxic[judged]))
+    slope, offset = _logistic(tops[judged], toxic[judged])
+    if totals and min(totals) > 0:
+        offset += np.log(totals[1] / totals[0] * (~toxic[judged]).sum() / toxic[judged].sum())
+    return ToxicityModel(weights, slope, float(offset))
+
+
+def label_totals(labels: DataFrame, key: str = "doc_id") -> tuple[int, int]:
+    """How many documents are labelled clean and toxic; repeated labels count once."""
+    known = labels.select(key, F.col("toxic").cast("boolean").alias("toxic")).distinct()
+    found = dict(map(tuple, known.groupBy("toxic").count().collect()))
+    return found.get(False, 0), found.get(True, 0)
 
 
 def labelled_sample(

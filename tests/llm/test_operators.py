@@ -23,6 +23,7 @@ from snaptrail.llm import (
     sharding,
     simhash,
     top_k,
+    toxicity,
     url_filters,
 )
 from snaptrail.llm.common import table
@@ -299,3 +300,19 @@ def test_one_row_of_each_near_duplicate_group_stays(spark):
     rows += [(None, "a b c")]
     kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert Counter(map(tuple, kept)) == Counter([(7, like), (3, other), (5, third), (None, "a b c")])
+
+
+def test_toxicity_odds_hold_for_the_mix_of_all_labels(spark):
+    labels = [(k, int(k % 10 == 0)) for k in range(100)] + [(0, 1), (200, None)]
+    known = spark.createDataFrame(labels, "doc_id long, toxic int")
+    assert toxicity.label_totals(known) == (90, 10)
+
+    # Made up: half of the toxic texts read like clean ones, so outputs leave room for doubt.
+    rng = np.random.default_rng(3)
+    plain = [" ".join(rng.choice(["tree", "river", "stone", "cloud"], 8)) for _ in range(800)]
+    texts = [t + " you zorgface" if k % 4 == 0 else t for k, t in enumerate(plain)]
+    toxic = [k % 2 == 0 for k in range(800)]
+    even = toxicity.fit(texts, toxic, (400, 400)).score("river stone")
+    rare = toxicity.fit(texts, toxic, (39_600, 400)).score("river stone")
+    odds = [x / (1 - x) for x in (even, rare)]
+    assert odds[1] == pytest.approx(odds[0] / 99, rel=0.01)
