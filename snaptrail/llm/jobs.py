@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaptrail.llm import (
+    best_fit,
     byte_bpe,
+    divergence,
     packing,
+    periodic_runs,
     quality_classifier,
     quality_rules,
     sharding,
@@ -24,6 +27,7 @@ SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 TOXIC_FROM = 0.3
@@ -148,3 +152,51 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         "grown_shard",
     )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's vocabulary departs from the other sources of its language."""
+    return divergence.audit(table(spark, folder, "documents"))
+
+
+def densely_packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies when few sequences are used, whatever the order."""
+    docs = table(spark, folder, "documents")
+    return best_fit.pack_best_fit(docs, tokenizer_file(BYTE_TOKENIZER)).select(
+        "doc_id",
+        "piece",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "sequence_id",
+        "offset",
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Digests of each document's periodic runs and of the text they fold into."""
+    best = F.array_max(
+        F.transform(
+            "runs",
+            lambda r: F.struct(
+                r["length"].alias("length"),
+                (-r["start"]).alias("earlier"),
+                (-r["period"]).alias("shorter"),
+                r["start"].alias("start"),
+                r["period"].alias("period"),
+            ),
+        )
+    )
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    ended = F.array_join(F.transform(lines, lambda x: F.concat(x, F.lit("\n"))), "")
+    found = periodic_runs.find_runs(docs).withColumn("best", best)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(ended, 256).alias("runs_sha256"),
+        F.sha2("folded", 256).alias("collapsed_sha256"),
+    )
