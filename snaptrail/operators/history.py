@@ -83,8 +83,8 @@ def _latest_per_date(snapshots: DataFrame, spec: TableSpec, dates: Sequence[dt.d
     )
 
 
-def _latest_of_one_date(snapshots: DataFrame, spec: TableSpec, day: dt.date) -> DataFrame:
-    """As ``_latest_per_date`` for a single date, without sorting whole lines.
+def last_lines(snapshots: DataFrame, spec: TableSpec, day: dt.date) -> DataFrame:
+    """One row per key with its last line of one date, ``_r0``, without sorting whole lines.
 
     Each key's last place comes from a narrow aggregate (combined on the map side, so a hot key
     costs one row per task), and the lines are fetched by a shuffle-hash semi join on key and
@@ -154,7 +154,7 @@ def load_steps(
         raise ValueError("no load dates")
     key = spec.key
     latest = (
-        _latest_of_one_date(snapshots, spec, dates[0])
+        last_lines(snapshots, spec, dates[0])
         if len(dates) == 1
         else _latest_per_date(snapshots, spec, dates)
     )
@@ -424,6 +424,7 @@ __all__ = [
     "empty_history",
     "history_from_steps",
     "import_history",
+    "last_lines",
     "load_steps",
     "number_rows",
     "placed",

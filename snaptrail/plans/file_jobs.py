@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaptrail.operators.history import published_columns
 from snaptrail.plans.history_jobs import _catch_up
-from snaptrail.plans.loads import Loader, LoadRejected
+from snaptrail.plans.loads import Loader
 from snaptrail.session import new_run_dir
 from snaptrail.sources import csv_lines, tables
 from snaptrail.sources.files import read_landed_lines
-from snaptrail.spec import CRIME
+from snaptrail.spec import CRIME, TableSpec
 from snaptrail.storage import (
     LEDGER_SCHEMA,
-    OUT_OF_ORDER,
     SUCCESS,
     append_ledger,
     read_ledger,
@@ -63,27 +64,31 @@ def _landed_files(lines: DataFrame):
     return sorted((r[0], r[1]) for r in rows)
 
 
+def load_valid_files(loader: Loader, lines: DataFrame, files: list, spec: TableSpec) -> None:
+    """Applies the valid ones of a date's raw files as one load and logs the others."""
+    status = {r["file_name"]: r["etl_status"] for r in csv_lines.file_statuses(lines, spec).collect()}
+    valid = [name for _, name in files if status[name] == SUCCESS]
+    for day, name in files:
+        if name not in valid:
+            loader.log_once(name, day, status[name])
+    if valid:
+        good = csv_lines.records(lines.where(F.col("file_name").isin(valid)))
+        loader.apply_or_log(csv_lines.parse(good, spec), files[0][0], *valid)
+
+
 def load_raw_files(loader: Loader, lines: DataFrame) -> Loader:
-    """Validates each landed file, oldest first, and applies the valid ones to ``loader``.
+    """Validates each date's landed files, oldest first, and applies the valid ones to ``loader``.
 
     A file breaking any rule leaves the history untouched and is logged with its failure
-    status; a valid one is parsed and applied as the load of the date in its name. Dates that
-    are loaded already are passed over, and a file older than the latest load is logged as such,
+    status; valid ones are parsed and applied as the load of the date in their name. Files that
+    are loaded already are passed over, and one older than the latest load is logged as such,
     so the folder can be loaded again whenever files were added.
     """
-    for file_date, name in _landed_files(lines):
-        if loader.has_loaded(file_date):
-            continue
-        one = lines.where(F.col("file_name") == name)
-        status = csv_lines.file_statuses(one, CRIME).first()["etl_status"]
-        if status == SUCCESS:
-            parsed = csv_lines.parse(csv_lines.records(one), CRIME)
-            try:
-                loader.apply(parsed, file_date, name)
-            except LoadRejected:
-                loader.log_once(name, file_date, OUT_OF_ORDER)
-        else:
-            loader.log_once(name, file_date, status)
+    waiting = [(day, name) for day, name in _landed_files(lines) if not loader.has_loaded(day, name)]
+    for _, of_date in groupby(waiting, lambda f: f[0]):
+        files = list(of_date)
+        own = lines.where(F.col("file_name").isin([name for _, name in files]))
+        load_valid_files(loader, own, files, CRIME)
     return loader
 
 

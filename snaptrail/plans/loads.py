@@ -1,10 +1,11 @@
 """Load jobs: apply snapshot files to a stored history, one load at a time or as a backfill.
 
-A daily load (``Loader.apply``) is: evaluate the load rule for the file's date (one shuffle of
-the file's lines and of the stored keys), write the load's change log, derive the new history
-from the old one and the change log, write it to a new folder, overwrite the changed-records
-table and append one ledger row. The ledger row comes last, so a load that fails half-way
-leaves no trace in the ledger and its partial folders are never read.
+A daily load (``Loader.apply``) compares the date's lines with each stored key's open version and
+writes what it changes: one table of events, and the rows that enter the table of changed records.
+What it writes thus follows the number of changes, not the size of the history
+(``snaptrail.operators.deltas``). One commit row then names both, so a load that fails half-way
+leaves the history, the changed records and the row ids as they were. After ``compact_after`` loads
+the events are merged into a new base.
 
 A backfill (``backfill``) evaluates many dates in one pass per chunk of dates and writes the
 history only between chunks; it gives the same history as loading the files one by one.
@@ -15,13 +16,23 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass, field
+from itertools import groupby
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snaptrail.functions.compare import NULL_BLIND
+from snaptrail.operators.deltas import (
+    DeletionRule,
+    Stored,
+    all_versions,
+    compared,
+    event_schema,
+    load_events,
+    merged,
+)
 from snaptrail.operators.history import (
     empty_history,
     history_from_steps,
@@ -31,7 +42,9 @@ from snaptrail.operators.history import (
 )
 from snaptrail.spec import TableSpec
 from snaptrail.storage import (
+    CUT_OFF,
     DATABASE_ERROR,
+    OUT_OF_ORDER,
     SUCCESS,
     append_ledger,
     append_ledger_rows,
@@ -44,17 +57,31 @@ from snaptrail.storage import (
 # Dates evaluated together by a backfill before the history is written and reread.
 BACKFILL_CHUNK_DATES = 16
 
+# Loads kept as events before they are merged into a new base.
+COMPACT_AFTER = 32
+
 
 class LoadRejected(Exception):
-    """A file that may not be applied: its date is older than the latest load."""
+    """A snapshot that may not be applied; ``status`` is what the ledger says about it."""
+
+    status = OUT_OF_ORDER
+
+
+class SnapshotCutOff(LoadRejected):
+    """A snapshot that lacks too many of the live keys."""
+
+    status = CUT_OFF
 
 
 LOADS_SCHEMA = T.StructType(
     [
         T.StructField("load_no", T.IntegerType(), False),
         T.StructField("file_date", T.DateType(), False),
-        T.StructField("filename", T.StringType(), False),
-        T.StructField("history_path", T.StringType(), False),
+        T.StructField("filenames", T.ArrayType(T.StringType()), False),
+        T.StructField("base", T.StringType(), False),
+        T.StructField("base_date", T.DateType(), True),
+        T.StructField("events", T.StringType(), False),
+        T.StructField("changed_records", T.StringType(), False),
         T.StructField("next_row_id", T.LongType(), False),
     ]
 )
@@ -62,21 +89,22 @@ LOADS_SCHEMA = T.StructType(
 
 @dataclass
 class Loader:
-    """Applies snapshot files in date order to a history kept under ``root``.
+    """Applies snapshots in date order to a history kept under ``root``.
 
-    Each applied load appends one row to the ``loads`` table naming the history folder it
-    wrote; that row is the load's commit point, and ``Loader.resume`` rebuilds the loader from
-    it after a restart. Folders of a load that failed before its commit are never read.
+    Each applied load appends one row to the ``loads`` table naming the tables it wrote; that row
+    is the load's commit point, and ``Loader.resume`` rebuilds the loader from it after a restart.
+    Tables of a load that failed before its commit are never read. ``initial`` is the history
+    before the first load. With ``deletions`` flags follow the ``DeletionRule``.
     """
 
     spark: SparkSession
     root: str
     spec: TableSpec
-    history: DataFrame
+    initial: DataFrame
     compare: str = NULL_BLIND
-    loaded_through: dt.date | None = None
-    applied: list = field(default_factory=list)
-    next_row_id: int | None = None
+    deletions: DeletionRule | None = None
+    compact_after: int = COMPACT_AFTER
+    loads: list = field(default_factory=list)
 
     @classmethod
     def resume(
@@ -86,22 +114,17 @@ class Loader:
         spec: TableSpec,
         initial: DataFrame,
         compare: str = NULL_BLIND,
+        deletions: DeletionRule | None = None,
     ) -> "Loader":
         """The loader as its last committed load left it, or a new one over ``initial``."""
-        loader = cls(spark, root, spec, initial, compare)
+        loader = cls(spark, root, spec, initial, compare, deletions)
         try:
-            loads = spark.read.schema(LOADS_SCHEMA).parquet(loader.loads_path).collect()
+            rows = spark.read.schema(LOADS_SCHEMA).parquet(loader.loads_path).collect()
         except AnalysisException:
             return loader
-        if not loads:
-            return loader
-        loads = sorted(loads, key=lambda r: r["load_no"])
-        last = loads[-1]
-        loader.history = read_history(spark, last["history_path"], spec)
-        loader.loaded_through = last["file_date"]
-        loader.next_row_id = last["next_row_id"]
-        loader.applied = [(r["file_date"], r["filename"], r["history_path"]) for r in loads]
-        loader._repair_ledger(last["filename"], last["file_date"])
+        loader.loads = sorted(rows, key=lambda r: r["load_no"])
+        if rows:
+            loader._repair_ledger()
         return loader
 
     @property
@@ -113,12 +136,41 @@ class Loader:
         return f"{self.root}/loads"
 
     @property
-    def changed_records_path(self) -> str:
-        return f"{self.root}/changed_records"
+    def loaded_through(self) -> dt.date | None:
+        return self.loads[-1]["file_date"] if self.loads else None
+
+    def _since_base(self) -> list:
+        return [load for load in self.loads if load["base"] == self.loads[-1]["base"]]
+
+    def _stored(self) -> Stored:
+        if not self.loads:
+            events = self.spark.createDataFrame([], event_schema(self.spec))
+            return Stored(self.initial, None, events, None)
+        last = self.loads[-1]
+        paths = [load["events"] for load in self._since_base()]
+        return Stored(
+            read_history(self.spark, last["base"], self.spec),
+            last["base_date"],
+            self.spark.read.schema(event_schema(self.spec)).parquet(*paths),
+            last["file_date"],
+        )
 
     @property
-    def changes_path(self) -> str:
-        return f"{self.root}/changes"
+    def history(self) -> DataFrame:
+        """All versions as the latest load left them."""
+        if not self.loads:
+            return self.initial
+        stored = self._stored()
+        return merged(all_versions(stored, self.spec), stored, self.spec, self.deletions)
+
+    def changed_records(self) -> DataFrame:
+        """All versions of the keys with several versions, from the table that loads keep of them."""
+        stored = self._stored()
+        schema = T.StructType([*self.spec.history_schema().fields]).add("_opened_on", "date")
+        paths = {load["changed_records"] for load in self._since_base()}
+        paths.add(f"{self.loads[-1]['base']}-changed")
+        rows = self.spark.read.schema(schema).parquet(*sorted(paths))
+        return merged(rows, stored, self.spec, self.deletions)
 
     def ledger(self) -> DataFrame:
         return read_ledger(self.spark, self.ledger_path)
@@ -126,43 +178,20 @@ class Loader:
     def log(self, filename: str, file_date: dt.date, status: str) -> None:
         append_ledger(self.spark, self.ledger_path, filename, file_date, status)
 
-    def _repair_ledger(self, filename: str, file_date: dt.date) -> None:
-        """Appends the success row of a committed load whose ledger append was cut short."""
-        try:
-            logged = (
-                self.ledger()
-                .where((F.col("file_date") == F.lit(file_date)) & (F.col("etl_status") == SUCCESS))
-                .limit(1)
-                .count()
-            )
-        except AnalysisException:
-            logged = 0
-        if not logged:
-            self.log(filename, file_date, SUCCESS)
-
-    def apply(self, snapshot: DataFrame, file_date: dt.date, filename: str) -> bool:
-        """Applies one file's lines as the load of ``file_date``; False if already loaded.
-
-        Raises ``LoadRejected`` for another date older than the latest load. Any other failure
-        is logged before it is raised again.
-        """
-        if self.has_loaded(file_date):
-            return False
-        if self.loaded_through is not None and file_date < self.loaded_through:
-            raise LoadRejected(f"{filename}: {file_date} is before {self.loaded_through}")
-        try:
-            self._load(snapshot, file_date, filename)
-        except Exception:
-            self.log(filename, file_date, DATABASE_ERROR)
-            raise
-        self.log(filename, file_date, SUCCESS)
-        return True
+    def _repair_ledger(self) -> None:
+        """Appends the success rows of a committed load whose ledger append was cut short."""
+        for name in self.loads[-1]["filenames"]:
+            self.log_once(name, self.loaded_through, SUCCESS)
 
-    def has_loaded(self, file_date: dt.date) -> bool:
-        return file_date in {day for day, _, _ in self.applied}
+    def has_loaded(self, file_date: dt.date, filename: str | None = None) -> bool:
+        """Whether the date, or that file of it, is part of the history."""
+        return any(
+            load["file_date"] == file_date and (filename is None or filename in load["filenames"])
+            for load in self.loads
+        )
 
     def log_once(self, filename: str, file_date: dt.date, status: str) -> None:
-        """Logs a file that was refused, unless the ledger already says so."""
+        """Logs the outcome of a file, unless the ledger already says so."""
         try:
             said = self.ledger().where(
                 (F.col("filename") == filename) & (F.col("etl_status") == status)
@@ -173,32 +202,96 @@ class Loader:
             pass
         self.log(filename, file_date, status)
 
-    def _load(self, snapshot: DataFrame, file_date: dt.date, filename: str) -> None:
-        n = len(self.applied) + 1
-        attempt = f"{n:05d}-{file_date.isoformat()}-{uuid.uuid4().hex[:8]}"
-        steps = load_steps(self.history, snapshot, self.spec, [file_date], self.compare)
-        steps_path = f"{self.changes_path}/{attempt}"
-        write_table(placed(steps.withColumn("load_no", F.lit(n))), steps_path)
-        if self.next_row_id is None:
-            top = self.history.agg(F.max("row_id")).first()[0]
-            self.next_row_id = (top or 0) + 1
-        steps, used = number_rows(self.spark.read.parquet(steps_path), self.next_row_id)
-        path = f"{self.root}/history/{attempt}"
-        write_history(history_from_steps(self.history, steps, self.spec), path, self.spec)
-        history = read_history(self.spark, path, self.spec)
-        refresh_changed_records(history, self.changed_records_path, self.spec)
-        commit = self.spark.createDataFrame(
-            [(n, file_date, filename, path, self.next_row_id + used)], LOADS_SCHEMA
+    def apply(self, snapshot: DataFrame, file_date: dt.date, *filenames: str) -> bool:
+        """Applies the lines of a date's files as one load; False if they are already loaded.
+
+        Raises ``LoadRejected`` for an older date, for further files of a loaded date, and under a
+        ``DeletionRule`` for a file that is cut off. Any other failure is logged before it is raised
+        again.
+        """
+        if all(self.has_loaded(file_date, name) for name in filenames):
+            return False
+        if self.loaded_through is not None and file_date <= self.loaded_through:
+            raise LoadRejected(f"{filenames}: {self.loaded_through} is loaded already")
+        try:
+            self._load(snapshot, file_date, filenames)
+        except LoadRejected:
+            raise
+        except Exception:
+            for name in filenames:
+                self.log(name, file_date, DATABASE_ERROR)
+            raise
+        append_ledger_rows(
+            self.spark, self.ledger_path, [(name, file_date, SUCCESS) for name in filenames]
+        )
+        return True
+
+    def apply_or_log(self, snapshot: DataFrame, file_date: dt.date, *filenames: str) -> None:
+        """As ``apply``, with rejected files logged once."""
+        try:
+            self.apply(snapshot, file_date, *filenames)
+        except LoadRejected as rejected:
+            for name in filenames:
+                if not self.has_loaded(file_date, name):
+                    self.log_once(name, file_date, rejected.status)
+
+    def _new_base(self) -> tuple[str, dt.date | None, int]:
+        """Writes the history, and its changed records, as a base for later loads."""
+        path = f"{self.root}/history/{len(self.loads):05d}-{uuid.uuid4().hex[:8]}"
+        write_history(self.history, path, self.spec)
+        base = read_history(self.spark, path, self.spec)
+        changed = base.join(base.where("version_no = 2").select(self.spec.key), self.spec.key, "left_semi")
+        write_table(changed.withColumn("_opened_on", F.lit(None).cast("date")), f"{path}-changed")
+        top = base.agg(F.max("row_id")).first()[0]
+        return path, self.loaded_through, (top or 0) + 1
+
+    def _load(self, snapshot: DataFrame, file_date: dt.date, filenames) -> None:
+        spec, previous = self.spec, self.loaded_through
+        if not self.loads or len(self._since_base()) >= self.compact_after:
+            base, base_date, next_row_id = self._new_base()
+            events = self.spark.createDataFrame([], event_schema(spec))
+            stored = Stored(read_history(self.spark, base, spec), base_date, events, previous)
+        else:
+            last, stored = self.loads[-1], self._stored()
+            base, base_date, next_row_id = last["base"], last["base_date"], last["next_row_id"]
+        name = f"{len(self.loads) + 1:05d}-{file_date.isoformat()}-{uuid.uuid4().hex[:8]}"
+        events_path, changed_path = f"{self.root}/events/{name}", f"{self.root}/changed_records/{name}"
+
+        live, opened = Observation(), Observation()
+        pairs = compared(stored, snapshot, spec, file_date, self.deletions).observe(
+            live,
+            F.count_if("_live").alias("keys"),
+            F.count_if(F.col("_live") & F.col("_row").isNull()).alias("missing"),
+        )
+        events = load_events(
+            pairs, spec, file_date, previous, self.compare, next_row_id, self.deletions
+        )
+        write_table(events.observe(opened, F.max("row_id").alias("top")), events_path)
+        if self.deletions and live.get["missing"] > self.deletions.most_missing * live.get["keys"]:
+            raise SnapshotCutOff(f"{filenames}: {live.get['missing']} of {live.get['keys']} are missing")
+
+        new = self.spark.read.schema(event_schema(spec)).parquet(events_path)
+        after = Stored(stored.base, base_date, stored.events.unionByName(new), file_date)
+        write_table(entering(all_versions(after, spec), file_date, spec), changed_path)
+        top = opened.get["top"]
+        row = (
+            len(self.loads) + 1, file_date, sorted(filenames), base, base_date, events_path,
+            changed_path, next_row_id if top is None else top + 1,
         )
+        commit = self.spark.createDataFrame([row], LOADS_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(self.loads_path)
-        self.history = history
-        self.next_row_id += used
-        self.loaded_through = file_date
-        self.applied.append((file_date, filename, path))
+        self.loads.append(commit.first())
+
+
+def entering(versions: DataFrame, day: dt.date, spec: TableSpec) -> DataFrame:
+    """Versions that the load of ``day`` brings into the table of changed records.
 
-    def changes(self) -> DataFrame:
-        """The change logs of every load applied so far."""
-        return self.spark.read.parquet(f"{self.changes_path}/*").drop("_task", "_place")
+    These are the versions it opened, and the first ones of keys that had no other before.
+    """
+    opened = (F.col("_opened_on") == F.lit(day)) & (F.col("version_no") > 1)
+    second = versions.where(opened & (F.col("version_no") == 2)).select(spec.key)
+    first = versions.where("version_no = 1").join(second, spec.key, "left_semi")
+    return versions.where(opened).unionByName(first)
 
 
 def refresh_changed_records(history: DataFrame, path: str, spec: TableSpec) -> None:
@@ -235,17 +328,24 @@ def catch_up(
     spec: TableSpec,
     root: str,
     compare: str = NULL_BLIND,
+    deletions: DeletionRule | None = None,
 ) -> Loader:
-    """Applies ``files`` ((file_date, name), any order) one at a time, oldest first."""
-    loader = Loader(spark, root, spec, history, compare)
-    for file_date, filename in sorted(files):
-        snapshot = snapshots.where(
-            (F.col("file_date") == F.lit(file_date)) & (F.col("source_filename") == filename)
-        )
-        loader.apply(snapshot, file_date, filename)
+    """Applies ``files`` ((file_date, name), any order) one date at a time, oldest first."""
+    loader = Loader(spark, root, spec, history, compare, deletions)
+    apply_in_order(loader, snapshots, files)
     return loader
 
 
+def apply_in_order(loader: Loader, snapshots: DataFrame, files: list[tuple[dt.date, str]]) -> None:
+    """Applies each date's files as one load, oldest first; rejected ones are logged."""
+    for file_date, of_date in groupby(sorted(files), lambda f: f[0]):
+        names = [name for _, name in of_date]
+        own = snapshots.where(
+            (F.col("file_date") == F.lit(file_date)) & F.col("source_filename").isin(names)
+        )
+        loader.apply_or_log(own, file_date, *names)
+
+
 def backfill(
     spark: SparkSession,
     snapshots: DataFrame,

@@ -31,6 +31,7 @@ FORMAT_ERROR = "failed - data format error"
 DATABASE_ERROR = "failed - database error"
 ENCODING_ERROR = "failed - encoding error"
 OUT_OF_ORDER = "failed - out of order"
+CUT_OFF = "failed - cut-off file"
 
 
 def write_history(history: DataFrame, path: str, spec: TableSpec) -> None:
@@ -44,7 +45,7 @@ def write_history(history: DataFrame, path: str, spec: TableSpec) -> None:
 
 def read_history(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     schema = spec.history_schema()
-    return spark.read.parquet(path).select(
+    return spark.read.schema(schema).parquet(path).select(
         *[F.col(c).cast(schema[c].dataType) for c in spec.history_columns()]
     )
 
