@@ -10,6 +10,9 @@ executor when its measured size allows.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -118,3 +121,21 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str = "iucr") -> DataFra
     """Type 1 upsert: incoming rows win in all columns; stored rows not supplied are kept."""
     kept = stored.join(incoming.select(key), key, "left_anti")
     return incoming.unionByName(kept)
+
+
+def replaced_rows(stored: DataFrame, incoming: DataFrame, spec: TableSpec = CODES) -> DataFrame:
+    """Stored rows whose successor in ``incoming`` differs, each beside it; NULL is a value.
+
+    The class of a code has changed when ``index_code`` differs.
+    """
+    old, new = stored.alias("old"), incoming.alias("new")
+    differs = [~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in spec.non_key]
+    return (
+        old.join(new, F.col(f"old.{spec.key}") == F.col(f"new.{spec.key}"))
+        .where(reduce(or_, differs))
+        .select(
+            F.col(f"old.{spec.key}").alias(spec.key),
+            *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in ("old", "new") for c in spec.non_key],
+            (~F.col("old.index_code").eqNullSafe(F.col("new.index_code"))).alias("class_changed"),
+        )
+    )

@@ -24,7 +24,14 @@ from snaptrail.operators.history import (
     placed,
     replay,
 )
-from snaptrail.operators.master import append_observations, close_observations
+from snaptrail.operators.deltas import DeletionRule
+from snaptrail.operators.dimension import with_class
+from snaptrail.operators.master import (
+    append_observations,
+    close_observations,
+    identity_audit,
+    rebuild_observations,
+)
 from snaptrail.plans.loads import (
     backfill,
     catch_up,
@@ -75,7 +82,7 @@ def history_init(spark: SparkSession, folder: str) -> DataFrame:
     return read_history(spark, path, CRIME).select(*published_columns(CRIME))
 
 
-def _catch_up(spark: SparkSession, folder: str, compare: str):
+def _catch_up(spark: SparkSession, folder: str, compare: str, deletions: DeletionRule | None = None):
     snapshots = tables.staged_snapshots(spark, folder)
     return catch_up(
         spark,
@@ -85,6 +92,7 @@ def _catch_up(spark: SparkSession, folder: str, compare: str):
         CRIME,
         new_run_dir(spark, "catch_up"),
         compare,
+        deletions,
     )
 
 
@@ -93,6 +101,46 @@ def history_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     return _catch_up(spark, folder, NULL_BLIND).history.select(*published_columns(CRIME))
 
 
+def deletion_tracking_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored history after the staged files, with flags on just the records that are gone.
+
+    A file that lacks more than a twentieth of the live records counts as cut off and is refused. A
+    flag names the first day of absence and ends when the record returns.
+    """
+    loader = _catch_up(spark, folder, NULL_BLIND, DeletionRule(most_missing=0.05))
+    return loader.history.select(*published_columns(CRIME))
+
+
+def vanished_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records gone from the source after the staged files: since when, and their offence class.
+
+    Records with a code that the dimension lacks are listed too.
+    """
+    history = deletion_tracking_load(spark, folder)
+    versions = history.groupBy("id").agg(F.count("*").alias("versions"))
+    gone = history.where("current_flag and deleted_flag").join(versions, "id")
+    codes = tables.read_table(spark, folder, tables.CODES)
+    return with_class(gone, codes).select(
+        "id",
+        F.to_date("deleted_on").alias("gone_since"),
+        "versions",
+        "case_number",
+        "primary_type",
+        "description",
+        "iucr",
+        "index_class",
+    )
+
+
+def row_identity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per staged load, whether the row ids of its versions are set, unique and larger than earlier
+    ones, and whether the master index rows for its new records link to the right versions."""
+    loader = _catch_up(spark, folder, NULL_BLIND)
+    history, before = loader.history, tables.stored_history(spark, folder)
+    added = history.join(before, ["id", "version_no"], "left_anti")
+    return identity_audit(before, history, added, sorted(loads["file_date"] for loads in loader.loads), CRIME)
+
+
 def history_catch_up_null_safe(spark: SparkSession, folder: str) -> DataFrame:
     """As ``history_catch_up``, counting a change to or from NULL as a change."""
     return staged_history(spark, folder, NULL_SAFE).select(*published_columns(CRIME))
@@ -253,6 +301,14 @@ def master_index_close(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select(*master.columns)
 
 
+def master_index_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """The master index with its incident rows made anew from the stored history."""
+    master = tables.read_table(spark, folder, tables.MASTER)
+    path = f"{new_run_dir(spark, 'master_rebuild')}/{tables.MASTER}"
+    write_table(rebuild_observations(master, tables.stored_history(spark, folder), CRIME), path)
+    return spark.read.parquet(path)
+
+
 # Every stored version of the keys with two or more versions.
 CHANGED_RECORDS_SQL = """
 SELECT * FROM crime_history

@@ -19,6 +19,7 @@ SNAPSHOT_LINES = "snapshot_lines"
 HISTORY = "crime_history"
 CODES = "offense_codes"
 CODE_FEED = "offense_code_feed"
+CODE_LINES = "code_list_lines"
 LEDGER = "load_attempts"
 MASTER = "observation_index"
 

@@ -91,3 +91,39 @@ def catch_up(history, snapshot_rows, payload, tracked, null_safe=False):
                     v["deleted_flag"], v["deleted_on"] = True, at
         missing_prev = missing_now
     return versions, {k: v for k, v in events.items() if v["events"] or v.get("carried")}
+
+
+def track_deletions(history, snapshot_rows, payload, tracked, most_missing=0.05):
+    """(versions, refused dates) when files that lack too many live keys are refused, ``deleted_on``
+    is the first day of absence, flags end with the key's return, and each version names its file."""
+    versions = [dict(v) for v in history]
+    by_key, files, refused = defaultdict(list), defaultdict(list), []
+    for v in versions:
+        by_key[v["id"]].append(v)
+    for r in snapshot_rows:
+        files[r["file_date"]].append(r)
+    for day in sorted(files):
+        lines, at = last_lines(files[day]), midnight(day)
+        live = {v["id"] for v in versions if v["current_flag"] and not v["deleted_flag"]}
+        if len(live - set(lines)) > most_missing * len(live):
+            refused.append(day)
+            continue
+        for key in set(by_key) - set(lines):
+            for v in by_key[key]:
+                if not v["deleted_flag"]:
+                    v["deleted_flag"], v["deleted_on"] = True, at
+        for key, r in lines.items():
+            own = by_key[key]
+            last = max((v for v in own if v["current_flag"]), key=lambda v: v["version_no"], default=None)
+            if not own or (last and any(differs(last[c], r[c], False) for c in tracked)):
+                if last:
+                    last["end_date"], last["current_flag"] = at, False
+                new = {c: r[c] for c in payload} | {
+                    "version_no": len(own) + 1, "start_date": at, "end_date": None, "current_flag": True,
+                    "dup_ver": 1, "source_filename": r["source_filename"],
+                }
+                own.append(new)
+                versions.append(new)
+            for v in own:
+                v["deleted_flag"], v["deleted_on"] = False, None
+    return versions, refused
