@@ -12,7 +12,7 @@ Every document then finds its own place from its rank, in the task that holds it
 
 from __future__ import annotations
 
-import os
+import base64
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
@@ -20,73 +20,25 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from snaptrail.llm.common import stored
 
-KNOWN_WORDS = 1_500_000
-WORDS_AT_ONCE = 2000
-
-
-class ByteTokenizer:
-    """Token ids of whole texts, for byte-level tokenizers that put a blank before each word.
-
-    No token reaches over the start of a blank and a word, so words are tokenised once and then
-    looked up. ``KNOWN_WORDS`` bounds only the memory for them.
-    """
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        vocabulary = self.tokenizer.get_vocab()
-        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # bytes of each token
-        for token, k in vocabulary.items():
-            self.sizes[k] = len(token)
-        self.known: dict[str, bytes] = {}
-
-    def ids(self, text: str) -> np.ndarray:
-        [found] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(found.ids, "<u4")
-
-    def learn(self, words: list[str]) -> None:
-        """Tokenises words as one text; the bytes of its tokens tell where each word ends."""
-        for k in range(0, len(words), WORDS_AT_ONCE):
-            part = [" " + w for w in words[k : k + WORDS_AT_ONCE]]
-            ids = self.ids("".join(part))
-            ends = np.cumsum([len(w.encode()) for w in part])
-            edges = [0, *(np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1).tolist()]
-            raw = ids.tobytes()
-            self.known.update((w[1:], raw[4 * a : 4 * b]) for w, a, b in zip(part, edges, edges[1:]))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as little-endian 32-bit numbers."""
-        split = [text.split(" ") for text in texts]
-        words = {w for found in split for w in found[1:]}
-        if len(self.known) + len(words) > KNOWN_WORDS:
-            self.known = {}
-        # Blanks belong together, so a text with several in a row is tokenised whole.
-        self.learn([w for w in words.difference(self.known) if w and not w[0].isspace()])
-        result = []
-        for text, (first, *rest) in zip(texts, split):
-            ids = list(map(self.known.get, rest))
-            whole = None in ids
-            head = self.ids(text if whole else first).tobytes()
-            result.append(head if whole else head + b"".join(ids))
-        return result
-
 
 @lru_cache(maxsize=2)
-def byte_tokenizer(path: str) -> ByteTokenizer:
-    """One tokenizer per worker process, so that tasks share the words it knows."""
-    return ByteTokenizer(path)
+def byte_encoding(ranks: str, pattern: str) -> tiktoken.Encoding:
+    """The tokenizer of a file of base64 tokens, one with its rank a line; no string is special."""
+    with open(ranks, "rb") as lines:
+        pairs = [line.split() for line in lines if line.strip()]
+    known = {base64.b64decode(token): int(rank) for token, rank in pairs}
+    return tiktoken.Encoding(ranks, pat_str=pattern, mergeable_ranks=known, special_tokens={})
 
 
 def pieces_of(
-    docs: DataFrame, tokenizer: str, length: int, end_id: int, key: str, text: str
+    docs: DataFrame, ranks: str, pattern: str, length: int, end_id: int, key: str, text: str
 ) -> DataFrame:
     """The documents' pieces with ``ids``, the ``task`` that made them and their ``nth`` place
     among the task's pieces of the same length."""
@@ -94,15 +46,15 @@ def pieces_of(
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = byte_tokenizer(tokenizer)
+        encoding = byte_encoding(ranks, pattern)
         task = TaskContext.get().partitionId()
         seen: dict[int, int] = defaultdict(int)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 found = []
-                for k, ids in enumerate(words.encode([t or "" for t in part[1].to_pylist()])):
-                    ids += end
+                for k, text in enumerate(part[1].to_pylist()):
+                    ids = encoding.encode_to_numpy(text or "").astype("<u4").tobytes() + end
                     total = len(ids) // 4
                     starts = [0, *range(total % length or length, total, length)]
                     for piece, (a, b) in enumerate(zip(starts, [*starts[1:], total])):
@@ -171,7 +123,8 @@ def best_fit(counts: dict[int, int], length: int) -> np.ndarray:
 
 def pack_best_fit(
     docs: DataFrame,
-    tokenizer: str,
+    ranks: str,
+    pattern: str,
     length: int = 1024,
     end_id: int = 2,
     key: str = "doc_id",
@@ -183,10 +136,10 @@ def pack_best_fit(
     ``ids`` are little-endian unsigned 32-bit numbers. Each document ends with ``end_id``, so an
     empty or missing text has one token. Only documents longer than ``length`` are cut; all their
     pieces but the first are full. Pieces of a sequence follow without gaps. Repeated rows and rows
-    without a key are packed each, and other columns are left out. ``tokenizer`` is a file that
-    every executor can read.
+    without a key are packed each, and other columns are left out. ``ranks`` is a file that every
+    executor can read, and ``pattern`` splits texts into what is tokenised by itself.
     """
-    pieces = stored(pieces_of(docs, tokenizer, length, end_id, key, text), "pieces")
+    pieces = stored(pieces_of(docs, ranks, pattern, length, end_id, key, text), "pieces")
     of_task = pieces.groupBy("length", "task").agg(F.count("*").alias("pieces"))
     of_task = stored(of_task, "piece-counts")
     totals = of_task.groupBy("length").agg(F.sum("pieces").alias("n")).collect()

@@ -27,7 +27,7 @@ SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 WORD_TOKENIZER = "word_bpe_49k.json"
-BYTE_TOKENIZER = "byte_bpe_50k.json"
+ENGLISH_RANKS = "byte_bpe_50k.tiktoken"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 TOXIC_FROM = 0.3
@@ -162,7 +162,7 @@ def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
 def densely_packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies when few sequences are used, whatever the order."""
     docs = table(spark, folder, "documents")
-    return best_fit.pack_best_fit(docs, tokenizer_file(BYTE_TOKENIZER)).select(
+    return best_fit.pack_best_fit(docs, tokenizer_file(ENGLISH_RANKS), SPLIT_PATTERN).select(
         "doc_id",
         "piece",
         "start",

@@ -122,8 +122,8 @@ def test_shares_are_exact_for_huge_counts():
 
 
 def test_best_fit_packing(spark, docs, nothing, small):
-    file = jobs.tokenizer_file(jobs.BYTE_TOKENIZER)
-    plain = Tokenizer.from_file(file)
+    file = jobs.tokenizer_file(jobs.ENGLISH_RANKS)
+    plain = Tokenizer.from_file(jobs.tokenizer_file("byte_bpe_50k.json"))
     plain.encode_special_tokens = True
     both = docs.select("doc_id", "text").unionAll(table(spark, small, "documents").selectExpr("doc_id + 1000", "text"))
     texts = defaultdict(list)
@@ -131,7 +131,7 @@ def test_best_fit_packing(spark, docs, nothing, small):
         ids = plain.encode(r.text or "", add_special_tokens=False).ids + [2]
         texts[r.doc_id].append(ids)
     by_doc, sequences = defaultdict(list), defaultdict(list)
-    for r in best_fit.pack_best_fit(both, file).collect():
+    for r in best_fit.pack_best_fit(both, file, jobs.SPLIT_PATTERN).collect():
         ids = np.frombuffer(r.ids, "<u4").tolist()
         assert len(ids) == r.length
         by_doc[r.doc_id].append((r.piece, r.start, ids))
@@ -150,7 +150,7 @@ def test_best_fit_packing(spark, docs, nothing, small):
         assert at <= 1024
     total = sum(n for pieces in sequences.values() for _, n in pieces)
     assert len(sequences) <= 1.03 * total / 1024 + 1
-    assert best_fit.pack_best_fit(nothing, file).count() == 0
+    assert best_fit.pack_best_fit(nothing, file, jobs.SPLIT_PATTERN).count() == 0
 
 
 def test_best_fit_equals_one_document_at_a_time():
