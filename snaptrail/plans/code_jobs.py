@@ -55,9 +55,11 @@ class CodeList:
 
     def load(self, lines: DataFrame, through: dt.date | None = None) -> "CodeList":
         """Applies the valid files dated up to ``through`` that aren't applied yet."""
-        for day, name in valid_code_files(lines):
-            if (day, name) not in self.loaded and (through is None or day <= through):
-                self._replace(lines.where(F.col("file_name") == name), day, name)
+        waiting = lines.where(~F.col("file_name").isin([name for _, name in self.loaded]))
+        if through is not None:
+            waiting = waiting.where(csv_lines.file_date_of(F.col("file_name")) <= F.lit(through))
+        for day, name in valid_code_files(waiting):
+            self._replace(lines.where(F.col("file_name") == name), day, name)
         return self
 
     def _replace(self, lines: DataFrame, day: dt.date, name: str) -> None:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import groupby
 
 from pyspark.errors import AnalysisException
@@ -163,8 +163,22 @@ class Loader:
         stored = self._stored()
         return merged(all_versions(stored, self.spec), stored, self.spec, self.deletions)
 
+    def before(self, day: dt.date, root: str | None = None) -> "Loader":
+        """The loader as it was before the load of ``day``, to look back or to go on from there.
+
+        Under another ``root`` the earlier loads are committed anew, with the tables they wrote.
+        """
+        earlier = [load for load in self.loads if load["file_date"] < day]
+        if root and earlier:
+            rows = self.spark.createDataFrame(earlier, LOADS_SCHEMA)
+            rows.coalesce(1).write.parquet(f"{root}/loads")
+        return replace(self, root=root or self.root, loads=earlier)
+
     def changed_records(self) -> DataFrame:
         """All versions of the keys with several versions, from the table that loads keep of them."""
+        if not self.loads:
+            edited = self.initial.where("version_no = 2").select(self.spec.key)
+            return self.initial.join(edited, self.spec.key, "left_semi")
         stored = self._stored()
         schema = T.StructType([*self.spec.history_schema().fields]).add("_opened_on", "date")
         paths = {load["changed_records"] for load in self._since_base()}

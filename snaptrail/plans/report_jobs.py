@@ -205,7 +205,12 @@ def deleted_report_all_scope(spark: SparkSession, folder: str) -> DataFrame:
 def class_change_report(spark: SparkSession, folder: str) -> DataFrame:
     """Records with several versions whose class moved between index and non-index."""
     rows = reports.multi_version_rows(_history(spark, folder), CRIME)
-    joined = dimension.code_join(rows, _codes(spark, folder))
+    return class_changes(rows, _codes(spark, folder))
+
+
+def class_changes(rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """Those of the records in ``rows``, all versions of each, that have several classes."""
+    joined = dimension.code_join(rows, codes)
     per_id = Window.partitionBy("id")
     classes = F.size(F.collect_set(F.struct("index_code")).over(per_id))
     indexed = F.max(F.col("index_code").isin("I", "N").cast("int")).over(per_id) == 1
