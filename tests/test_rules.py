@@ -70,7 +70,7 @@ def test_rank_buckets_give_the_same_ranks(spark):
     "column, old, new, changed",
     [
         ("arrest", False, True, True),
-        ("fbi_code", "01A", "26", True),
+        ("fbi_code", "07", "11", True),
         ("fbi_code", "06", "06", False),
         ("description", "Theft", "THEFT", True),
         ("description", "Theft", "Theft ", True),
@@ -78,7 +78,7 @@ def test_rank_buckets_give_the_same_ranks(spark):
     ],
 )
 def test_change_test(spark, column, old, new, changed):
-    _, steps = run(spark, [(D1, 456, 1, {column: old}), (D2, 456, 1, {column: new})])
+    _, steps = run(spark, [(D1, 731, 1, {column: old}), (D2, 731, 1, {column: new})])
     got = [r.file_date for r in steps.where("is_changed").collect()]
     assert got == ([D2] if changed else [])
 
