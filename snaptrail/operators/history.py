@@ -68,18 +68,20 @@ def let(value: Column, body) -> Column:
 
 
 def _latest_per_date(snapshots: DataFrame, spec: TableSpec, dates: Sequence[dt.date]) -> DataFrame:
-    """One row per key with, per load date, the key's last line of that date's file (or NULL)."""
+    """One row per key with ``_lines``: its last line on each of ``dates`` on which it has one.
+
+    Lines are reduced by key and date first, with map-side combining, so a key's array has at most
+    one element per date. The plan is the same for any number of dates.
+    """
     row = F.struct(
         F.col("line_num"), F.col("source_filename"), *[F.col(c) for c in spec.non_key]
     )
-    per_date = [
-        F.max(F.when(F.col("file_date") == F.lit(d), row)).alias(f"_r{i}")
-        for i, d in enumerate(dates)
-    ]
     return (
         snapshots.where(F.col("file_date").isin(list(dates)))
+        .groupBy(spec.key, "file_date")
+        .agg(F.max(row).alias("row"))
         .groupBy(spec.key)
-        .agg(*per_date)
+        .agg(F.collect_list(F.struct("file_date", "row")).alias("_lines"))
     )
 
 
@@ -159,13 +161,6 @@ def load_steps(
         else _latest_per_date(snapshots, spec, dates)
     )
     joined = latest.join(_stored_state(history, spec), key, "full_outer")
-    elems = F.array(
-        *[
-            F.struct(F.lit(d).alias("file_date"), F.col(f"_r{i}").alias("row"))
-            for i, d in enumerate(dates)
-        ]
-    )
-
     def step(known, opn, vno, was_missing, file_date, row, tests):
         present = row.isNotNull()
         has_open = known & opn.isNotNull()
@@ -197,17 +192,7 @@ def load_steps(
 
     known0 = F.col("_vno").isNotNull()
     vno0 = F.coalesce(F.col("_vno"), F.lit(0).cast("bigint"))
-    no_tests = F.struct(F.lit(False).alias("tracked"), F.lit(False).alias("carried"))
-    zero_step = step(
-        known0, F.col("_open"), vno0, F.lit(False), F.lit(dates[0]), F.col("_r0"), no_tests
-    )
-    init = F.struct(
-        known0.alias("known"),
-        F.col("_open").alias("open"),
-        vno0.alias("vno"),
-        (known0 & F.coalesce(F.col("_flagged"), F.lit(False))).alias("was_missing"),
-        F.filter(F.array(zero_step), lambda s: F.lit(False)).alias("steps"),
-    )
+    was_missing0 = known0 & F.coalesce(F.col("_flagged"), F.lit(False))
 
     def advance(acc, x, s):
         opened = s["is_new"] | s["is_changed"]
@@ -260,7 +245,7 @@ def load_steps(
             known0,
             F.col("_open"),
             vno0,
-            init["was_missing"],
+            was_missing0,
             F.lit(dates[0]),
             F.col("_r0"),
             tests(F.col("_open"), F.col("_r0")),
@@ -273,7 +258,27 @@ def load_steps(
             | F.col("is_returned")
             | F.col("carried_edit")
         )
-    folded = joined.select(key, F.aggregate(elems, init, merge)["steps"].alias("_steps"))
+
+    lines_type = latest.schema["_lines"].dataType
+    no_row = F.lit(None).cast(lines_type.elementType["row"].dataType)
+    lines = F.coalesce("_lines", F.array().cast(lines_type))
+    absent = F.transform(
+        F.array_except(F.lit(dates), F.transform(lines, lambda x: x["file_date"])),
+        lambda d: F.struct(d.alias("file_date"), no_row.alias("row")),
+    )
+    no_tests = F.struct(F.lit(False).alias("tracked"), F.lit(False).alias("carried"))
+    zero_step = step(
+        known0, F.col("_open"), vno0, F.lit(False), F.lit(dates[0]), no_row, no_tests
+    )
+    init = F.struct(
+        known0.alias("known"),
+        F.col("_open").alias("open"),
+        vno0.alias("vno"),
+        was_missing0.alias("was_missing"),
+        F.filter(F.array(zero_step), lambda s: F.lit(False)).alias("steps"),
+    )
+    by_date = F.sort_array(F.concat(lines, absent))
+    folded = joined.select(key, F.aggregate(by_date, init, merge)["steps"].alias("_steps"))
     return folded.select(key, F.inline("_steps"))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from snaptrail.functions.text import timestamp_text
 from snaptrail.operators import dimension, paging, reports
+from snaptrail.plans.ledger_jobs import CODE_DIMENSION_REFRESH_SQL, refreshed_codes
 from snaptrail.session import new_run_dir
 from snaptrail.sources import tables
 from snaptrail.spec import CRIME
@@ -244,8 +245,6 @@ def class_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def reclassified_by_code_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Current records whose class changes when the refreshed code list replaces the old."""
-    from snaptrail.plans.ledger_jobs import refreshed_codes
-
     current = _history(spark, folder).where("current_flag").select("id", "iucr")
     codes = _codes(spark, folder)
     old = dimension.with_class(current, codes, "old_class")
@@ -326,3 +325,47 @@ DELETED_REPORT_ALL_SCOPE_SQL = _DELETED_BODY
 DELETED_REPORT_SQL = _DELETED_BODY + """
   AND v.id IN (SELECT id FROM crime_history GROUP BY id HAVING COUNT(*) > 1)
 """
+
+VERSION_PAGE_SQL = f"""
+SELECT id, ROW_NUMBER() OVER (PARTITION BY id ORDER BY start_date, row_id) AS version_no,
+       {", ".join(_DIFF_COLUMNS)}
+FROM crime_history
+WHERE id IN (SELECT id FROM crime_history GROUP BY id HAVING COUNT(*) > 1)
+ORDER BY id, version_no LIMIT 100 OFFSET 200
+"""
+
+
+def _classes_sql(codes: str) -> str:
+    """SQL for the class of every code in the history: an exact match wins, '-' without any."""
+    return f"""
+SELECT u.iucr, CASE WHEN COUNT(v.iucr) = 0 THEN '-'
+                    ELSE FIRST(v.index_code ORDER BY v.exact DESC, v.code) END AS class
+FROM (SELECT DISTINCT iucr FROM crime_history) u LEFT JOIN (
+  SELECT c.iucr AS iucr, c.iucr AS code, c.index_code, TRUE AS exact FROM {codes} c
+  UNION ALL
+  SELECT {_PADDED}, c.iucr, c.index_code, FALSE FROM {codes} c) v ON u.iucr = v.iucr
+GROUP BY u.iucr
+"""
+
+
+CLASS_TRANSITION_COUNTS_SQL = f"""
+WITH classes AS ({_classes_sql("offense_codes")}),
+steps AS (
+  SELECT c.class AS to_class, LAG(c.class) OVER versions AS from_class,
+         ROW_NUMBER() OVER versions AS version_no
+  FROM crime_history h JOIN classes c ON h.iucr IS NOT DISTINCT FROM c.iucr
+  WINDOW versions AS (PARTITION BY h.id ORDER BY h.start_date, h.row_id))
+SELECT from_class, to_class, COUNT(*) AS transitions FROM steps
+WHERE version_no > 1 AND from_class IS DISTINCT FROM to_class GROUP BY ALL
+"""
+
+RECLASSIFIED_BY_CODE_REFRESH_SQL = f"""
+WITH refreshed AS ({CODE_DIMENSION_REFRESH_SQL}),
+old AS ({_classes_sql("offense_codes")}),
+new AS ({_classes_sql("refreshed")})
+SELECT h.id, h.iucr, old.class AS old_class, new.class AS new_class
+FROM crime_history h
+JOIN old ON h.iucr IS NOT DISTINCT FROM old.iucr
+JOIN new ON h.iucr IS NOT DISTINCT FROM new.iucr
+WHERE h.current_flag AND old.class IS DISTINCT FROM new.class
+"""

@@ -125,3 +125,29 @@ def test_changed_fields_match_model(spark, small):
                 if model.differs(e["old"][c], e["new"][c], False):
                     want.add((d, k, c))
     assert got == want
+
+
+def test_many_dates_in_one_pass(spark, small):
+    """The staged files over and over, as if 104 days had been loaded."""
+    day = F.date_add("file_date", F.col("_round") * 100)
+    rounds = spark.range(13).select(F.col("id").cast("int").alias("_round"))
+    snapshots = tables.staged_snapshots(spark, small).join(F.broadcast(rounds))
+    snapshots = snapshots.withColumn("file_date", day).drop("_round")
+    dates = tables.load_dates(snapshots)
+    stored = tables.stored_history(spark, small)
+    history, steps = replay(stored, snapshots, CRIME, dates)
+    expected, _ = model.catch_up(
+        [r.asDict() for r in stored.collect()],
+        [r.asDict() for r in snapshots.collect()],
+        CRIME.columns,
+        CRIME.tracked,
+    )
+    at = COLUMNS.index("version_no")
+    assert len(dates) == 104
+    assert rows(history) == sorted((tuple(v[c] for c in COLUMNS) for v in expected), key=lambda t: (t[0], t[at]))
+
+    def size(days):
+        plan = replay(stored, snapshots, CRIME, days)[1]._jdf.queryExecution().optimizedPlan()
+        return plan.toString().count("\n")
+
+    assert size(dates) == size(dates[:2])

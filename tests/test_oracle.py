@@ -45,6 +45,15 @@ CASES = {
         history_jobs.changed_records_refresh,
         history_jobs.CHANGED_RECORDS_SQL,
     ),
+    "version_page": (report_jobs.version_page, report_jobs.VERSION_PAGE_SQL),
+    "class_transition_counts": (
+        report_jobs.class_transition_counts,
+        report_jobs.CLASS_TRANSITION_COUNTS_SQL,
+    ),
+    "reclassified_by_code_refresh": (
+        report_jobs.reclassified_by_code_refresh,
+        report_jobs.RECLASSIFIED_BY_CODE_REFRESH_SQL,
+    ),
     "page_count": (report_jobs.page_count, report_jobs.PAGE_COUNT_SQL),
     "key_page": (report_jobs.key_page, report_jobs.KEY_PAGE_SQL),
     "load_coverage": (ledger_jobs.load_coverage, ledger_jobs.LOAD_COVERAGE_SQL),
