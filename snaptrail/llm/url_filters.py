@@ -10,10 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Captures of one host are judged in so many parts.
+PARTS = 32
+
 
 def host_of(url: Column) -> Column:
-    """The host in lower case, without user, port or final dot; NULL if there is none."""
-    found = F.regexp_extract(url, r"^(?i:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)
+    """The host in lower case, without user, port or final dot; NULL if there is none.
+
+    An IPv6 address keeps its brackets.
+    """
+    pattern = r"^(?i:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]/?#]+\]|[^/?#:\[]+)"
+    found = F.regexp_extract(url, pattern, 1)
     host = F.rtrim(F.translate(found, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
     return F.nullif(F.regexp_replace(host, r"\.+$", ""), F.lit(""))
 
@@ -45,10 +52,16 @@ def filter_captures(
     """``key``, ``host``, ``fetched_at``, ``blocked`` and the sorted ``lists`` that block it.
 
     Hosts are matched to entries once each, however many captures they have; captures then find
-    their host's intervals by an equality join and look up their own time in them. A capture
-    without a host or time is not blocked. Other columns are left out.
+    their host's intervals by an equality join and look up their own time in them. Intervals are
+    sent to every part of their host's captures, so that no task has all captures of a frequent host.
+    A capture without a host or time is not blocked. Other columns are left out.
     """
-    rows = captures.select(F.col(key).alias("key"), "fetched_at", host_of(F.col(url)).alias("host"))
+    rows = captures.select(
+        F.col(key).alias("key"),
+        "fetched_at",
+        host_of(F.col(url)).alias("host"),
+        F.pmod(F.xxhash64(key, url, "fetched_at"), F.lit(PARTS)).cast("int").alias("part"),
+    )
     labels = F.split("host", r"\.")
     above = F.transform(
         F.sequence(F.lit(1), F.size(labels)),
@@ -61,12 +74,13 @@ def filter_captures(
         .join(entries, "entry")
         .groupBy("host")
         .agg(F.collect_set(F.struct("list_name", "valid_from", "valid_to")).alias("spans"))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
     )
     holds = lambda x: (x["valid_from"] <= F.col("fetched_at")) & (
         x["valid_to"].isNull() | (F.col("fetched_at") < x["valid_to"])
     )
     active = F.transform(F.filter("spans", holds), lambda x: x["list_name"])
-    judged = rows.join(spans, "host", "left").withColumn(
+    judged = rows.join(spans, ["host", "part"], "left").withColumn(
         "lists", F.coalesce(F.array_sort(F.array_distinct(active)), F.array().cast("array<string>"))
     )
     return judged.select(
