@@ -207,9 +207,9 @@ def pack_documents(
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     spark_kind = rows.schema["key"].dataType.simpleString()
     kind = pa.string() if spark_kind == "string" else pa.int64()
-    schema = f"key {spark_kind}, start long, ids binary, doc_tokens long, sequence_id long, offset long"
+    schema = f"key {'string' if spark_kind == 'string' else 'long'}, start long, ids binary, doc_tokens long, sequence_id long, offset long"
     return rows.mapInArrow(run, schema).select(
-        F.col("key").alias(key),
+        F.col("key").cast(spark_kind).alias(key),
         "start",
         (F.octet_length("ids") / 4).cast("long").alias("length"),
         "ids",

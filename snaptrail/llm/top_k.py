@@ -113,7 +113,8 @@ def search(
     Scores are inner products of the quantised vectors; ties go to the smaller key. Vectors with
     missing or infinite components take no part, and a shorter vector counts as if followed by
     zeros. Rows and queries are dealt into blocks of bounded size, and each pair of blocks is a
-    task of its own. Rows that repeat a query's key are not among its results.
+    task of its own. Rows that repeat a query's key are not among its results. A key that several
+    rows ask for is one query, with the smallest of their vectors.
     """
     rows = vectors.select(
         F.col(key).cast("long").alias("key"),
@@ -128,7 +129,8 @@ def search(
     candidates = rows.select(
         "key", "vector", dealt(row_blocks).alias("r"), block(query_blocks, "q")
     )
-    queries = rows.where("asks").select(
+    asking = rows.where("asks").groupBy("key").agg(F.min("vector").alias("vector"), F.min("place").alias("place"))
+    queries = asking.select(
         "key", "vector", dealt(query_blocks).alias("q"), block(row_blocks, "r")
     )
 

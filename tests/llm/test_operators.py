@@ -123,6 +123,10 @@ def test_packing_keeps_every_token_once(docs, nothing):
         ends = np.cumsum([p["length"] for p in own])
         assert [p["offset"] for p in own] == [0, *ends[:-1]] and ends[-1] <= 256
     assert packing.pack_documents(nothing, path).count() == 0
+    small_keys = docs.where("doc_id < 5").withColumn("doc_id", F.col("doc_id").cast("int"))
+    packed = packing.pack_documents(small_keys, path)
+    assert packed.schema["doc_id"].dataType.simpleString() == "int"
+    assert {r["doc_id"] for r in packed.collect()} == set(range(5))
 
 
 def test_cuts_cost_the_least():
@@ -194,6 +198,9 @@ def test_top_rows_match_all_inner_products(spark):
     found = top_k.search(given, F.col("vec_id") % 20 == 0).collect()
     assert sorted(map(tuple, found)) == expected
     assert top_k.search(given.where("false"), F.col("vec_id") % 20 == 0).count() == 0
+    repeated = given.unionAll(given.where("vec_id = 20"))  # asks once, and is found twice by others
+    found = top_k.search(repeated, F.col("vec_id") == 20).collect()
+    assert sorted(map(tuple, found)) == [r for r in expected if r[0] == 20]
 
 
 def test_log_events_fold_into_final_messages(spark):
@@ -232,6 +239,7 @@ def test_captures_meet_the_lists_of_their_own_day(spark):
             ("spam", "bad.example.com", day(9), False),
             ("adult", "example.com", day(7), True),
             ("adult", None, day(1), True),
+            ("spam", "[2001:db8::1]", day(1), True),
         ],
         "list_name string, host string, changed_at timestamp, listed boolean",
     )
@@ -244,11 +252,16 @@ def test_captures_meet_the_lists_of_their_own_day(spark):
             (5, "http://notexample.com/example.com", day(9)),
             (6, None, day(9)),
             (7, "http://example.com/", None),
+            (8, "http://[2001:DB8::1]:80/x", day(2)),
         ],
         "page_id long, url string, fetched_at timestamp",
     )
     found = {r["page_id"]: r["lists"] for r in url_filters.filter_captures(captures, changes).collect()}
-    assert found == {1: [], 2: ["spam"], 3: ["adult", "spam"], 4: ["adult"], 5: [], 6: [], 7: []}
+    assert found == {1: [], 2: ["spam"], 3: ["adult", "spam"], 4: ["adult"], 5: [], 6: [], 7: [], 8: ["spam"]}
+    many = captures.where("page_id = 3").join(spark.range(500).select(F.col("id").alias("copy")))
+    many = many.select(F.col("copy").alias("page_id"), "url", "fetched_at")
+    judged = url_filters.filter_captures(many, changes).collect()
+    assert len(judged) == 500 and all(r["lists"] == ["adult", "spam"] for r in judged)
     assert url_filters.filter_captures(captures.where("false"), changes).count() == 0
 
 
