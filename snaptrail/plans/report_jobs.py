@@ -75,14 +75,26 @@ def grouped_changes_json_export(spark: SparkSession, folder: str) -> DataFrame:
     return written.select("id", "document", F.lit(total).cast("bigint").alias("total_versions"))
 
 
-def version_page(spark: SparkSession, folder: str) -> DataFrame:
-    """Page 3 (rows 201-300) of the version rows of records with several versions."""
+def _numbered_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The version rows of records with several versions, numbered by start time."""
     rows = reports.multi_version_rows(_history(spark, folder), CRIME)
     by_start = Window.partitionBy("id").orderBy("start_date", "row_id")
     numbered = rows.withColumn("version_no", F.row_number().over(by_start).cast("bigint"))
-    cols = ["id", "version_no"] + [c for c in CRIME.non_key if c != "location"]
+    return numbered.select("id", "version_no", *[c for c in CRIME.non_key if c != "location"])
+
+
+def version_page(spark: SparkSession, folder: str) -> DataFrame:
+    """Page 3 (rows 201-300) of the version rows of records with several versions."""
     offset = paging.page_offset(VERSION_PAGE_NO)
-    return paging.page(numbered.select(*cols), ["id", "version_no"], paging.PAGE_ROWS, offset)
+    rows = _numbered_versions(spark, folder)
+    return paging.page(rows, ["id", "version_no"], paging.PAGE_ROWS, offset)
+
+
+def last_version_page(spark: SparkSession, folder: str) -> DataFrame:
+    """The last page of the same list, read without the pages before it."""
+    path = f"{new_run_dir(spark, 'version_pages')}/rows"
+    rows = _numbered_versions(spark, folder)
+    return paging.SortedPages(rows, ["id", "version_no"], path).last_page()
 
 
 def key_page(spark: SparkSession, folder: str) -> DataFrame:
@@ -326,12 +338,20 @@ DELETED_REPORT_SQL = _DELETED_BODY + """
   AND v.id IN (SELECT id FROM crime_history GROUP BY id HAVING COUNT(*) > 1)
 """
 
-VERSION_PAGE_SQL = f"""
+_NUMBERED_VERSIONS_SQL = f"""
 SELECT id, ROW_NUMBER() OVER (PARTITION BY id ORDER BY start_date, row_id) AS version_no,
        {", ".join(_DIFF_COLUMNS)}
 FROM crime_history
 WHERE id IN (SELECT id FROM crime_history GROUP BY id HAVING COUNT(*) > 1)
-ORDER BY id, version_no LIMIT 100 OFFSET 200
+"""
+
+VERSION_PAGE_SQL = f"{_NUMBERED_VERSIONS_SQL} ORDER BY id, version_no LIMIT 100 OFFSET 200"
+
+LAST_VERSION_PAGE_SQL = f"""
+WITH listed AS (
+  SELECT *, ROW_NUMBER() OVER (ORDER BY id, version_no) AS place, COUNT(*) OVER () AS total
+  FROM ({_NUMBERED_VERSIONS_SQL}))
+SELECT * EXCLUDE (place, total) FROM listed WHERE (place - 1) // 100 = (total - 1) // 100
 """
 
 

@@ -46,6 +46,7 @@ CASES = {
         history_jobs.CHANGED_RECORDS_SQL,
     ),
     "version_page": (report_jobs.version_page, report_jobs.VERSION_PAGE_SQL),
+    "last_version_page": (report_jobs.last_version_page, report_jobs.LAST_VERSION_PAGE_SQL),
     "class_transition_counts": (
         report_jobs.class_transition_counts,
         report_jobs.CLASS_TRANSITION_COUNTS_SQL,

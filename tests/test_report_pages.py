@@ -3,7 +3,9 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from snaptrail.operators.paging import SortedPages
 from snaptrail.plans import history_jobs, page_jobs, report_jobs
 from snaptrail.sources import tables
 from tests.test_history import COLUMNS, modelled
@@ -69,3 +71,20 @@ def test_master_rows_close_with_their_versions(spark, scale, request):
     got = [r.asDict() for r in history_jobs.master_index_close(spark, folder).collect()]
     assert closed and len(got) == len(want)
     assert {r["observation_id"]: r for r in got} == want
+
+
+def test_any_page_is_read_alone(spark, tmp_path):
+    rows = spark.range(0, 1003, 1, 7).select((1002 - F.col("id")).alias("id"))
+    merge_small = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge_small, "false")  # so that these few rows make several ranges
+    try:
+        pages = SortedPages(rows, ["id"], str(tmp_path / "pages"))
+    finally:
+        spark.conf.unset(merge_small)
+    assert len(pages.ranges) > 1 and pages.total == 1003
+    for number in range(1, 13):
+        got = sorted(r.id for r in pages.page(number).collect())
+        assert got == list(range(1003))[100 * (number - 1) : 100 * number]
+    assert sorted(r.id for r in pages.last_page().collect()) == [1000, 1001, 1002]
+    empty = SortedPages(rows.where("id < 0"), ["id"], str(tmp_path / "none"))
+    assert empty.last_page().count() == 0
