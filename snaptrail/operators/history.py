@@ -10,7 +10,7 @@ The load rule, per key and load date D (loads applied by ascending D):
   flags are never cleared and deletion closes nothing.
 
 ``load_steps`` evaluates the rule for any number of dates in one pass: the lines are
-aggregated to one row per key (one shuffle, with map-side combining), joined with each stored
+reduced to one per key and date (with map-side combining), collected by key, joined with each stored
 key's open version, and each key's dates are folded in order with ``aggregate``. The result is
 a change log with one row per key and date on which something happened. ``history_from_steps``
 turns the old history and a change log into the new history. Applying one date at a time or
