@@ -46,11 +46,15 @@ def bad_record_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def valid_records(lines: DataFrame) -> DataFrame:
-    """Records of the files that break no rule."""
+    """Records of the files that break no rule.
+
+    The broken files' names, one row per file, go to every task: dealt out by file name, each file would
+    go to a single one.
+    """
     broken = (
         csv_lines.record_violations(csv_lines.records(lines), CRIME).select("file_name").distinct()
     )
-    return csv_lines.records(lines).join(broken, "file_name", "left_anti")
+    return csv_lines.records(lines).join(F.broadcast(broken), "file_name", "left_anti")
 
 
 def raw_file_parse(spark: SparkSession, folder: str) -> DataFrame:
