@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,6 +65,11 @@ def event_schema(spec: TableSpec) -> T.StructType:
     return T.StructType(fields + [T.StructField(c, spec.spark_type(c)) for c in spec.non_key])
 
 
+def no_events(spark: SparkSession, spec: TableSpec) -> DataFrame:
+    """An empty table of events that the planner knows to be empty."""
+    return spark.createDataFrame([], event_schema(spec)).where(F.lit(False))
+
+
 def opened_versions(events: DataFrame, spec: TableSpec) -> DataFrame:
     """The versions that loads opened, as they were then."""
     schema = spec.history_schema()
@@ -155,19 +160,17 @@ def key_states(stored: Stored, spec: TableSpec, rule: DeletionRule | None = None
         F.bool_or("deleted_flag").alias("_any_flagged"),
     )
     opened = versions.where("current_flag").select(
-        F.col(key).alias("_key"),
+        key,
         F.struct("version_no", "deleted_flag", *spec.tracked).alias("_open"),
     )
     in_base = _missed_by_base(stored) if rule is None else F.col("_all_flagged")
     gone = _is_gone(in_base)
     stale = F.col("_back_on").isNull()  # flags of the base still hold
+    latest = F.col("_open").isNull() | (F.col("_open.version_no") == F.col("_open_no"))
     return (
         keys.join(_absences(stored.events, key).drop("_closed"), key, "left")
-        .join(
-            opened,
-            (F.col(key) == F.col("_key")) & (F.col("_open_no") == F.col("_open.version_no")),
-            "left",
-        )
+        .join(opened, key, "left")  # by key alone, so that no side is dealt out twice
+        .where(latest)
         .select(
             key,
             "_vno",

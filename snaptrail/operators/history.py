@@ -86,30 +86,15 @@ def _latest_per_date(snapshots: DataFrame, spec: TableSpec, dates: Sequence[dt.d
 
 
 def last_lines(snapshots: DataFrame, spec: TableSpec, day: dt.date) -> DataFrame:
-    """One row per key with its last line of one date, ``_r0``, without sorting whole lines.
+    """One row per key with its last line of one date, ``_r0``.
 
-    Each key's last place comes from a narrow aggregate (combined on the map side, so a hot key
-    costs one row per task), and the lines are fetched by a shuffle-hash semi join on key and
-    place, which spreads a hot key's lines over many tasks. A place is a line number and, for
-    dates with several files, the file: it identifies one line, so each key keeps exactly one.
+    Lines are reduced on the map side, so a hot key costs one row per task and every other line is
+    shuffled once. The result is dealt out by key, as a join with the stored keys needs it. For dates
+    with several files, the file decides between equal line numbers.
     """
-    snap = snapshots.where(F.col("file_date") == F.lit(day))
-    place = F.struct("line_num", "source_filename")
-    last = snap.groupBy(spec.key).agg(F.max(place).alias("_last")).select(
-        spec.key,
-        F.col("_last.line_num").alias("_line"),
-        F.col("_last.source_filename").alias("_file"),
-    )
-    on = (
-        (snap[spec.key] == last[spec.key])
-        & (snap["line_num"] == last["_line"])
-        & snap["source_filename"].eqNullSafe(last["_file"])
-    )
-    rows = snap.join(last.hint("shuffle_hash"), on, "left_semi")
-    row = F.struct(
-        F.col("line_num"), F.col("source_filename"), *[F.col(c) for c in spec.non_key]
-    )
-    return rows.select(spec.key, row.alias("_r0"))
+    row = F.struct("line_num", "source_filename", *spec.non_key)
+    of_date = (F.col("file_date") == F.lit(day)) & F.col(spec.key).isNotNull()
+    return snapshots.where(of_date).groupBy(spec.key).agg(F.max(row).alias("_r0"))
 
 
 def _stored_state(history: DataFrame, spec: TableSpec) -> DataFrame:

@@ -32,6 +32,7 @@ from snaptrail.operators.deltas import (
     event_schema,
     load_events,
     merged,
+    no_events,
 )
 from snaptrail.operators.history import (
     empty_history,
@@ -144,7 +145,7 @@ class Loader:
 
     def _stored(self) -> Stored:
         if not self.loads:
-            events = self.spark.createDataFrame([], event_schema(self.spec))
+            events = no_events(self.spark, self.spec)
             return Stored(self.initial, None, events, None)
         last = self.loads[-1]
         paths = [load["events"] for load in self._since_base()]
@@ -263,7 +264,7 @@ class Loader:
         spec, previous = self.spec, self.loaded_through
         if not self.loads or len(self._since_base()) >= self.compact_after:
             base, base_date, next_row_id = self._new_base()
-            events = self.spark.createDataFrame([], event_schema(spec))
+            events = no_events(self.spark, spec)
             stored = Stored(read_history(self.spark, base, spec), base_date, events, previous)
         else:
             last, stored = self.loads[-1], self._stored()
