@@ -120,11 +120,14 @@ def _missed_by_base(stored: Stored):
     return F.coalesce(F.to_date("deleted_on") == day, F.lit(False))
 
 
-def merged(
-    versions: DataFrame, stored: Stored, spec: TableSpec, rule: DeletionRule | None = None
-) -> DataFrame:
-    """``versions`` (rows of ``all_versions``) as the events have left them."""
-    joined = versions.join(_absences(stored.events, spec.key), spec.key, "left")
+#: What later loads may do to a stored version.
+FATE = ("end_date", "current_flag", "deleted_flag", "deleted_on")
+
+
+def _with_fate(versions: DataFrame, stored: Stored, spec: TableSpec, rule: DeletionRule | None, name: str):
+    """Adds struct ``name``: the columns of ``FATE`` as the events have left them."""
+    absences = _absences(stored.events, spec.key)
+    joined = versions.join(absences, spec.key, "left")
     closed = F.try_element_at("_closed", F.col("version_no"))
     if rule is None:
         gone = _is_gone(_missed_by_base(stored))
@@ -137,13 +140,39 @@ def merged(
         kept = F.col("deleted_flag") & F.col("_back_on").isNull()
         flag = F.coalesce(gone, F.col("deleted_flag"))
         on = F.when(gone & ~kept, day_start(F.col("_gone_on"))).when(flag, F.col("deleted_on"))
-    changes = {
-        "end_date": F.when(closed.isNotNull(), day_start(closed)).otherwise(F.col("end_date")),
-        "current_flag": F.col("current_flag") & closed.isNull(),
-        "deleted_flag": flag,
-        "deleted_on": on,
-    }
-    return joined.select(*[changes.get(c, F.col(c)).alias(c) for c in spec.history_columns()])
+    fate = F.struct(
+        F.when(closed.isNotNull(), day_start(closed)).otherwise(F.col("end_date")).alias("end_date"),
+        (F.col("current_flag") & closed.isNull()).alias("current_flag"),
+        flag.alias("deleted_flag"),
+        on.alias("deleted_on"),
+    )
+    return joined.select(*versions.columns, fate.alias(name))
+
+
+def _as_left(versions: DataFrame, name: str, spec: TableSpec) -> DataFrame:
+    """History rows with the fate that struct ``name`` holds."""
+    return versions.select(
+        *[F.col(f"{name}.{c}" if c in FATE else c).alias(c) for c in spec.history_columns()]
+    )
+
+
+def merged(
+    versions: DataFrame, stored: Stored, spec: TableSpec, rule: DeletionRule | None = None
+) -> DataFrame:
+    """``versions`` (rows of ``all_versions``) as the events have left them."""
+    return _as_left(_with_fate(versions, stored, spec, rule, "_now"), "_now", spec)
+
+
+def altered(
+    versions: DataFrame, before: Stored, after: Stored, spec: TableSpec, rule: DeletionRule | None = None
+) -> DataFrame:
+    """Those ``versions`` that the events since ``before`` altered, as ``after`` has them.
+
+    Loads never touch a version's payload, so its fate tells, and rows need no comparison with a copy.
+    """
+    then = _with_fate(versions, before, spec, rule, "_then")
+    both = _with_fate(then, after, spec, rule, "_now")
+    return _as_left(both.where(~F.col("_then").eqNullSafe(F.col("_now"))), "_now", spec)
 
 
 def key_states(stored: Stored, spec: TableSpec, rule: DeletionRule | None = None) -> DataFrame:

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,25 +16,13 @@ from snaptrail.plans.loads import Loader, apply_in_order
 from snaptrail.plans.report_jobs import class_changes
 from snaptrail.session import new_run_dir
 from snaptrail.sources import csv_lines, tables
-from snaptrail.spec import CRIME, TableSpec
+from snaptrail.spec import CRIME
 from snaptrail.storage import write_table
 
 #: The snapshot that ``snapshot_withdrawal`` takes back: its file was cut off.
 WITHDRAWN_DATE = dt.date(2026, 3, 6)
 
 
-def altered_versions(before: DataFrame, after: DataFrame, spec: TableSpec) -> DataFrame:
-    """Versions of ``after`` that ``before`` lacks (``action`` insert) or has otherwise (update)."""
-    columns = published_columns(spec)
-    old = before.select(F.struct(*columns).alias("_old"))
-    same = (F.col(spec.key) == F.col(f"_old.{spec.key}")) & (F.col("version_no") == F.col("_old.version_no"))
-    differs = [~F.col(c).eqNullSafe(F.col(f"_old.{c}")) for c in columns]
-    action = F.when(F.col("_old").isNull(), F.lit("insert")).otherwise(F.lit("update"))
-    return after.join(old, same, "left").where(reduce(or_, differs)).select(
-        action.alias("action"), *columns
-    )
-
-
 def changed_records_sync(spark: SparkSession, folder: str) -> DataFrame:
     """What each staged load adds to the changed records or alters there, for a serving database.
 
@@ -46,9 +32,9 @@ def changed_records_sync(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{loader.root}/sync"
     for load in loader.loads:
         day = load["file_date"]
-        before, after = loader.before(day), loader.before(day + dt.timedelta(days=1))
-        rows = altered_versions(before.changed_records(), after.changed_records(), CRIME)
-        write_table(rows.select(F.lit(day).alias("file_date"), "*"), path, mode="append")
+        rows = loader.before(day + dt.timedelta(days=1)).latest_alterations()
+        columns = ["action", *published_columns(CRIME)]
+        write_table(rows.select(F.lit(day).alias("file_date"), *columns), path, mode="append")
     return spark.read.parquet(path)
 
 

@@ -28,6 +28,7 @@ from snaptrail.operators.deltas import (
     DeletionRule,
     Stored,
     all_versions,
+    altered,
     compared,
     event_schema,
     load_events,
@@ -180,12 +181,39 @@ class Loader:
         if not self.loads:
             edited = self.initial.where("version_no = 2").select(self.spec.key)
             return self.initial.join(edited, self.spec.key, "left_semi")
-        stored = self._stored()
+        rows = self._changed_rows(self._since_base())
+        return merged(rows, self._stored(), self.spec, self.deletions)
+
+    def _changed_rows(self, loads: list) -> DataFrame:
+        """The changed records of the latest base and those that ``loads`` added, as they were then."""
+        paths = {f"{self.loads[-1]['base']}-changed", *(load["changed_records"] for load in loads)}
+        return self._read_changed(*sorted(paths))
+
+    def _read_changed(self, *paths: str) -> DataFrame:
         schema = T.StructType([*self.spec.history_schema().fields]).add("_opened_on", "date")
-        paths = {load["changed_records"] for load in self._since_base()}
-        paths.add(f"{self.loads[-1]['base']}-changed")
-        rows = self.spark.read.schema(schema).parquet(*sorted(paths))
-        return merged(rows, stored, self.spec, self.deletions)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def latest_alterations(self) -> DataFrame:
+        """What the latest load did to the changed records, with an ``action`` for each row.
+
+        That is ``insert`` for rows that it added and ``update`` for those that it altered.
+        """
+        *earlier, last = self._since_base()
+        after = self._stored()
+        events = [load["events"] for load in earlier]
+        before = Stored(
+            after.base,
+            after.base_date,
+            self.spark.read.schema(event_schema(self.spec)).parquet(*events)
+            if events
+            else no_events(self.spark, self.spec),
+            earlier[-1]["file_date"] if earlier else after.base_date,
+        )
+        new = merged(self._read_changed(last["changed_records"]), after, self.spec, self.deletions)
+        old = altered(self._changed_rows(earlier), before, after, self.spec, self.deletions)
+        return new.select(F.lit("insert").alias("action"), "*").unionByName(
+            old.select(F.lit("update").alias("action"), "*")
+        )
 
     def ledger(self) -> DataFrame:
         return read_ledger(self.spark, self.ledger_path)
