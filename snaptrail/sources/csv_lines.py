@@ -22,6 +22,9 @@ Rules (each counted per record):
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +35,7 @@ LINE_GRAMMAR = rf"^{_FIELD}(?:,{_FIELD})*+$"
 FIELD_PATTERN = rf",({_FIELD})"
 REPLACEMENT_CHAR = "\ufffd"
 DATE_IN_NAME = r"(\d{4}-\d{2}-\d{2})"
-TIMESTAMP_FORMAT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+TIMESTAMP_FORMAT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 INTEGER = r"^[+-]?\d+$"
 DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 HEADER_LINE = 1
@@ -63,16 +66,6 @@ def split_fields(line: Column) -> Column:
     )
 
 
-def _parsed_timestamp(v: Column) -> Column:
-    def part(i):
-        return F.regexp_extract(v, TIMESTAMP_FORMAT, i).cast("int")
-
-    return F.when(
-        v.rlike(TIMESTAMP_FORMAT) & (part(6) < 60),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
-    )
-
-
 def typed_value(v: Column, type_name: str) -> Column:
     """A field's value in its column's type; NULL when it does not parse."""
     if type_name == "string":
@@ -85,7 +78,7 @@ def typed_value(v: Column, type_name: str) -> Column:
         low = F.lower(v)
         return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
     if type_name == "timestamp_ntz":
-        return _parsed_timestamp(v)
+        return F.when(v.rlike(TIMESTAMP_FORMAT), v.try_cast(type_name))
     raise ValueError(f"no parser for {type_name}")
 
 
@@ -108,8 +101,8 @@ def rule_pairs(spec: TableSpec) -> list[tuple[str, str | None]]:
     return pairs
 
 
-def record_violations(recs: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row per record and (rule, column) it breaks: file_name, line_no, rule, column, line."""
+def _rule_tests(spec: TableSpec) -> tuple[Column, list[tuple[str, str | None, Column]]]:
+    """Whether a record has the right fields, and for such a record what breaks each other rule."""
     fields = F.col("_fields")
     count_ok = F.col("_well_formed") & (F.size(fields) == len(spec.payload))
     value = {c: fields[i] for i, c in enumerate(spec.columns)}
@@ -125,6 +118,21 @@ def record_violations(recs: DataFrame, spec: TableSpec) -> DataFrame:
         tests.append(("type", c, non_empty & typed_value(v, t).isNull()))
     for c, n in spec.text_limits.items():
         tests.append(("length", c, F.coalesce(F.length(value[c]) > n, F.lit(False))))
+    return count_ok, tests
+
+
+def _is_broken(spec: TableSpec) -> Column:
+    """Whether a record breaks any rule."""
+    count_ok, tests = _rule_tests(spec)
+    return F.coalesce(~count_ok | reduce(or_, [test for _, _, test in tests]), F.lit(False))
+
+
+def record_violations(recs: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row per record and (rule, column) it breaks: file_name, line_no, rule, column, line.
+
+    Rules are listed for broken records only, as building the list takes longer than the tests.
+    """
+    count_ok, tests = _rule_tests(spec)
     broken = F.array(
         *[
             F.when(
@@ -141,7 +149,10 @@ def record_violations(recs: DataFrame, spec: TableSpec) -> DataFrame:
         ),
     )
     return recs.select(
-        "file_name", "line_no", "line", F.explode(F.array_compact(broken)).alias("_v")
+        "file_name",
+        "line_no",
+        "line",
+        F.explode(F.when(_is_broken(spec), F.array_compact(broken))).alias("_v"),
     ).select("file_name", "line_no", "_v.rule", "_v.column", "line")
 
 
@@ -177,15 +188,31 @@ def file_violations(lines: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def parse(recs: DataFrame, spec: TableSpec) -> DataFrame:
-    """Typed snapshot rows: payload, ``line_num``, ``source_filename`` and ``file_date``."""
+def _parsed_columns(spec: TableSpec) -> list[Column]:
     fields = F.col("_fields")
-    return recs.select(
+    return [
         *[typed_value(fields[i], t).alias(c) for i, (c, t) in enumerate(spec.payload)],
         F.col("line_no").alias("line_num"),
         F.col("file_name").alias("source_filename"),
         file_date_of(F.col("file_name")).alias("file_date"),
+    ]
+
+
+def parse(recs: DataFrame, spec: TableSpec) -> DataFrame:
+    """Typed snapshot rows: payload, ``line_num``, ``source_filename`` and ``file_date``."""
+    return recs.select(*_parsed_columns(spec))
+
+
+def parse_and_check(recs: DataFrame, spec: TableSpec) -> DataFrame:
+    """As ``parse``, with ``_status``: the ledger status that the record by itself gives its file."""
+    from snaptrail.storage import ENCODING_ERROR, FORMAT_ERROR, SUCCESS
+
+    status = (
+        F.when(F.col("line").contains(REPLACEMENT_CHAR), ENCODING_ERROR)
+        .when(_is_broken(spec), FORMAT_ERROR)
+        .otherwise(SUCCESS)
     )
+    return recs.select(*_parsed_columns(spec), status.alias("_status"))
 
 
 def inventory(lines: DataFrame, spec: TableSpec) -> DataFrame:
