@@ -159,11 +159,28 @@ def history_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return history.select(*published_columns(CRIME))
 
 
+def differing_rows(left: DataFrame, right: DataFrame, only_left: str, only_right: str) -> DataFrame:
+    """Rows that one table has more often than the other, as many times, with the ``side`` that has them.
+
+    Both tables are dealt out once; NULL equals NULL.
+    """
+    both = left.withColumn("_more", F.lit(1)).unionByName(right.withColumn("_more", F.lit(-1)))
+    more = F.col("_more")
+    side = F.when(more > 0, only_left).otherwise(only_right)
+    return (
+        both.groupBy(*left.columns)
+        .agg(F.sum("_more").alias("_more"))
+        .where(more != 0)
+        .select(*left.columns, F.explode(F.array_repeat(side, F.abs(more).cast("int"))).alias("side"))
+    )
+
+
 def backfill_equals_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     """Per start day, the versions of a backfill and of a step-by-step load, and those that differ.
 
     Both start from an empty history. Rows without an equal in the other one are stored.
     """
+    sides = ("only_backfill", "only_catch_up")
     snapshots = tables.staged_snapshots(spark, folder)
     root = new_run_dir(spark, "backfill_check")
     loader = catch_up(
@@ -171,9 +188,7 @@ def backfill_equals_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     )
     stepwise = loader.history.select(*published_columns(CRIME))
     at_once = history_backfill(spark, folder)
-    sides = {"only_backfill": (at_once, stepwise), "only_catch_up": (stepwise, at_once)}
-    alone = [a.exceptAll(b).withColumn("side", F.lit(side)) for side, (a, b) in sides.items()]
-    write_table(alone[0].unionByName(alone[1]), f"{root}/differences")
+    write_table(differing_rows(at_once, stepwise, *sides), f"{root}/differences")
 
     def tagged(rows: DataFrame, side) -> DataFrame:
         return rows.select(F.to_date("start_date").alias("start_day"), side.alias("side"))
