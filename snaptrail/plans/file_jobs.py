@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from snaptrail.sources import csv_lines, tables
 from snaptrail.sources.files import read_landed_lines
 from snaptrail.spec import CRIME, TableSpec
 from snaptrail.storage import (
+    ENCODING_ERROR,
+    FORMAT_ERROR,
     LEDGER_SCHEMA,
     SUCCESS,
     append_ledger,
@@ -64,20 +67,32 @@ def raw_file_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 def _landed_files(lines: DataFrame):
     """(file_date, file_name) of every landed file, oldest first; one row per file."""
-    rows = csv_lines.inventory(lines, CRIME).select("file_date", "file_name").collect()
+    names = lines.select("file_name").distinct()
+    rows = names.select(csv_lines.file_date_of(F.col("file_name")), "file_name").collect()
     return sorted((r[0], r[1]) for r in rows)
 
 
 def load_valid_files(loader: Loader, lines: DataFrame, files: list, spec: TableSpec) -> None:
-    """Applies the valid ones of a date's raw files as one load and logs the others."""
-    status = {r["file_name"]: r["etl_status"] for r in csv_lines.file_statuses(lines, spec).collect()}
+    """Applies the valid ones of a date's raw files as one load and logs the others.
+
+    Lines are decoded once: parsed records are stored with what validation says about each.
+    """
+    path = f"{loader.root}/parsed/{files[0][0].isoformat()}-{uuid.uuid4().hex[:8]}"
+    write_table(csv_lines.parse_and_check(csv_lines.records(lines), spec), path)
+    rows = loader.spark.read.parquet(path)
+    found = rows.groupBy("source_filename").agg(F.collect_set("_status")).collect()
+    said = {name: statuses for name, statuses in found}
+    worst_first = (ENCODING_ERROR, FORMAT_ERROR, SUCCESS)
+    status = {
+        name: next((s for s in worst_first if s in said.get(name, [])), SUCCESS) for _, name in files
+    }
     valid = [name for _, name in files if status[name] == SUCCESS]
     for day, name in files:
         if name not in valid:
             loader.log_once(name, day, status[name])
     if valid:
-        good = csv_lines.records(lines.where(F.col("file_name").isin(valid)))
-        loader.apply_or_log(csv_lines.parse(good, spec), files[0][0], *valid)
+        good = rows.where(F.col("source_filename").isin(valid)).drop("_status")
+        loader.apply_or_log(good, files[0][0], *valid)
 
 
 def load_raw_files(loader: Loader, lines: DataFrame) -> Loader:
